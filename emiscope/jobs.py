@@ -226,13 +226,12 @@ def change_by_region_type(spark, data_dir):
 
 
 def recent_change_by_region(spark, data_dir, years=A.RECENT_YEARS):
-    span = [min(years) - 1, *years]
-    return A.recent_change_by_region(load_fact(spark, data_dir, years=span), years)
+    # Every group of the whole fact table gets a row, so all years are read.
+    return A.recent_change_by_region(load_fact(spark, data_dir), years)
 
 
 def recent_change_by_country(spark, data_dir, years=A.RECENT_YEARS):
-    span = [min(years) - 1, *years]
-    return A.recent_change_by_country(load_fact(spark, data_dir, years=span), years)
+    return A.recent_change_by_country(load_fact(spark, data_dir), years)
 
 
 def change_vs_gdp(spark, data_dir):

@@ -21,12 +21,14 @@ def latest_revisions(lines: DataFrame, identity=LINE_IDENTITY,
                      version: str = "modified_date") -> DataFrame:
     """One row per identity: a row with the greatest ``version``.
 
-    Nulls in identity columns group together; exact repeats collapse. Among
-    different rows sharing the greatest version, any one is kept.
+    Nulls in identity columns group together; exact repeats collapse. Rows
+    compare by ``version`` first and then by every other column in table
+    order (null lowest), so among different rows sharing the newest version
+    the same one wins in every run and in every order of arrival.
     """
-    fields = [c for c in lines.columns]
-    newest = lines.groupBy(*identity).agg(
-        F.max_by(F.struct(*fields), F.col(version)).alias("__row"))
+    fields = list(lines.columns)
+    ordered = [version, *[c for c in fields if c != version]]
+    newest = lines.groupBy(*identity).agg(F.max(F.struct(*ordered)).alias("__row"))
     return newest.select(*[F.col(f"__row.`{c}`").alias(c) for c in fields])
 
 
