@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emiscope.session import checkpoint_root
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -46,6 +48,7 @@ def _ranged_counts(df: DataFrame, keys: list[str], value: str,
     recomputing a range partitioning may pick other boundaries.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_ranges = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = value_counts(df, keys, value)
     ranged = (counted.repartitionByRange(n_ranges, *[F.col(k) for k in keys], F.col("v"))

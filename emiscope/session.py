@@ -32,18 +32,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the SparkContext).
-    Raises when neither is set, because a machine-local fallback would not be
-    visible to other executors.
+    Reads the checkpoint directory of the SparkContext or
+    ``spark.checkpoint.dir``. When neither is set and the session runs in
+    local mode, a new folder under the machine's temp directory is created and
+    set; on a cluster an unset folder is an error, because a machine-local
+    folder would not be visible to other executors.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that write tables")
-    return directory.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared checkpoint folder: set spark.checkpoint.dir before running "
+                "jobs that write tables or checkpoint intermediate results")
+        import tempfile
+        directory = tempfile.mkdtemp(prefix="emiscope-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(directory)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_output_dir(spark: SparkSession, label: str) -> str:

@@ -1,0 +1,62 @@
+"""Versioned snapshot tables written by streaming micro-batches.
+
+Each micro-batch writes a complete new version of a small published table to
+``<table>/version=<batch id>``. A batch that is re-run after a failure writes
+the same version again, so publishing is idempotent, and readers take the
+newest version whose write finished (it holds a ``_SUCCESS`` marker).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+def finished_versions(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids of the completely written versions, ascending."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_VERSION):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_VERSION):]))
+    return sorted(out)
+
+
+def version_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{_VERSION}{batch_id}"
+
+
+def publish(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``df`` as version ``batch_id`` of ``table`` (replacing a partial one)."""
+    df.write.mode("overwrite").parquet(version_path(table, batch_id))
+
+
+def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """The newest finished version of ``table``, or None before the first one."""
+    versions = finished_versions(spark, table)
+    if not versions:
+        if schema is None:
+            return None
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(table, versions[-1]))
+
+
+def read_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The newest finished version older than ``batch_id`` (for re-runnable merges)."""
+    older = [v for v in finished_versions(spark, table) if v < batch_id]
+    if not older:
+        return None
+    return spark.read.parquet(version_path(table, older[-1]))
