@@ -4,12 +4,12 @@ from emiscope.sources.csv_files import (list_files, read_csv_skip_preamble, read
                                         read_metadata_csv)
 from emiscope.sources.geojson import read_boundary_features
 from emiscope.sources.schemas import (BOUNDARY_FIELDS, COUNTRY_INCOME_FIELDS, DELIVERY_SUFFIX,
-                                      EMISSION_FIELDS, EMISSION_SCHEMA)
+                                      EMISSION_FIELDS, EMISSION_SCHEMA, QUARANTINE_SCHEMA)
 from emiscope.sources.tables import Tables, read_table, table_path, write_table
 
 __all__ = [
     "BOUNDARY_FIELDS", "COUNTRY_INCOME_FIELDS", "DELIVERY_SUFFIX", "EMISSION_FIELDS",
-    "EMISSION_SCHEMA", "Tables", "list_files", "read_boundary_features",
+    "EMISSION_SCHEMA", "QUARANTINE_SCHEMA", "Tables", "list_files", "read_boundary_features",
     "read_csv_skip_preamble", "read_emission_files", "read_metadata_csv", "read_table",
     "table_path", "write_table",
 ]

@@ -27,3 +27,7 @@ BOUNDARY_FIELDS = ("iso3", "geo_point_2d", "status", "color_code", "name", "cont
 
 # File names of a valid emission delivery end with this suffix.
 DELIVERY_SUFFIX = "_country_emissions.csv"
+
+# Quarantined lines: the delivered columns plus the failed check.
+QUARANTINE_SCHEMA = T.StructType(list(EMISSION_SCHEMA.fields)
+                                 + [T.StructField("reason", T.StringType(), True)])
