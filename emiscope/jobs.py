@@ -328,24 +328,31 @@ FIGURES = {
 
 
 def refresh_all_figures(spark: SparkSession, data_dir: str,
-                        output_dir: str | None = None) -> DataFrame:
+                        output_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Build and store the fact table once, then write every figure table.
 
     The fact table is written partitioned by year, so the one-year figures
-    read a single partition. Returns (figure, path, n_rows) per written table.
+    read a single partition. The figure tables are small and independent, so
+    up to ``parallel`` of them are written at once to keep the executors busy.
+    Returns (figure, path, n_rows) per written table.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = _out(spark, output_dir, "figures")
     t = Tables(spark, data_dir)
     fact = write_table(emission_fact(t.emission_records(), _dimension(t)),
                        f"{root}/emission_fact", partition_by=["year"])
+    shapes = t.admin_boundaries()
+    figures = dict(FIGURES)
+    figures["map_table"] = lambda f: M.map_table(f, shapes)
     written = {"emission_fact": f"{root}/emission_fact"}
-    for name, figure in FIGURES.items():
-        path = f"{root}/{name}"
-        write_table(figure(fact), path)
-        written[name] = path
-    path = f"{root}/map_table"
-    write_table(M.map_table(fact, t.admin_boundaries()), path)
-    written["map_table"] = path
+    written.update({name: f"{root}/{name}" for name in figures})
+
+    def write_one(name: str) -> None:
+        write_table(figures[name](fact), written[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write_one, figures))
     counts = [spark.read.parquet(p).groupBy().count()
               .select(F.lit(n).alias("figure"), F.lit(p).alias("path"),
                       F.col("count").alias("n_rows"))

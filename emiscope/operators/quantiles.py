@@ -93,15 +93,43 @@ def _order_statistics(ranged: DataFrame, keys: list[str], probs) -> DataFrame:
     return wide.select(*keys, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
 
 
+# Largest group, in values, whose exact quantiles one task computes in memory.
+IN_TASK_GROUP_LIMIT = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
+    """Number of non-missing values in the largest group (one small aggregate job)."""
+    v = F.col(value)
+    sizes = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("__n")))
+    top = sizes.agg(F.max("__n")).first()[0]
+    return int(top or 0)
+
+
+def _in_task_quantiles(df: DataFrame, keys: list[str], value: str, probs) -> DataFrame:
+    v = F.col(value)
+    agg = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("n"), F.percentile(v, list(probs)).alias("__qs")))
+    return agg.select(*keys, "n", *[F.col("__qs")[i].alias(f"q_{i}") for i in range(len(probs))])
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
-                    num_ranges: int | None = None) -> DataFrame:
+                    num_ranges: int | None = None,
+                    in_task_limit: int | None = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """Exact quantiles per group, interpolated linearly between order statistics.
 
     Returns (keys, n, q_0, ..., q_k) where q_i is the ``probs[i]`` quantile at
     position 1 + p (n - 1) (Hyndman and Fan type 7) of the group's non-null,
-    non-NaN values. Groups without values have no row. Needs a checkpoint
-    folder on the session.
+    non-NaN values. Groups without values have no row.
+
+    When every group holds at most ``in_task_limit`` values, Spark's exact
+    ``percentile`` aggregate does it in one pass. Otherwise, or with
+    ``in_task_limit=None``, the range-partitioned method spreads every group
+    over many tasks; it needs a checkpoint folder on the session. Both give
+    the same values.
     """
+    if in_task_limit is not None and largest_group(df, keys, value) <= in_task_limit:
+        return _in_task_quantiles(df, keys, value, probs)
     return _order_statistics(_ranged_counts(df, keys, value, num_ranges), keys, probs)
 
 
@@ -120,16 +148,22 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
-              accuracy: int | None = None, num_ranges: int | None = None) -> DataFrame:
+              accuracy: int | None = None, num_ranges: int | None = None,
+              in_task_limit: int | None = IN_TASK_GROUP_LIMIT) -> DataFrame:
     """Box-plot statistics per group.
 
     Returns (keys, n, whisker_low, q1, median, q3, whisker_high, n_outliers).
     Fences are q1 - whisker * IQR and q3 + whisker * IQR; a value on a fence is
     inside. whisker_low is least(q1, smallest inside value) and whisker_high
     greatest(q3, largest inside value). Quartiles are exact unless
-    ``accuracy`` is given, which switches to sketches.
+    ``accuracy`` is given, which switches to sketches; ``in_task_limit``
+    chooses between the two exact methods as in :func:`exact_quantiles`.
     """
-    if accuracy is None:
+    if accuracy is None and in_task_limit is not None and (
+            largest_group(df, keys, value) <= in_task_limit):
+        quart = _in_task_quantiles(df, keys, value, QUARTILES)
+        pairs = value_counts(df, keys, value)
+    elif accuracy is None:
         ranged = _ranged_counts(df, keys, value, num_ranges)
         quart = _order_statistics(ranged, keys, QUARTILES)
         pairs = ranged.select(*keys, "v", "w")

@@ -21,6 +21,8 @@ EMISSION_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EMISSION_C
 EMISSION_FIELDS = tuple(n for n, _ in EMISSION_COLUMNS)
 
 COUNTRY_INCOME_FIELDS = ("country_code", "region", "income_group", "special_notes", "table_name")
+COUNTRY_INCOME_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True)
+                                      for n in COUNTRY_INCOME_FIELDS])
 
 BOUNDARY_FIELDS = ("iso3", "geo_point_2d", "status", "color_code", "name", "continent",
                    "region", "iso_3166_1_alpha_2_codes", "french_short", "geometry")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emiscope.sources.schemas import COUNTRY_INCOME_SCHEMA, EMISSION_SCHEMA
+
 EMISSION_RECORDS = "emission_records"
 COUNTRY_INCOME = "country_income"
 GDP_BY_YEAR = "gdp_by_year"
@@ -14,13 +16,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``folder``.
 
     Only the columns a plan uses are read, and filters on plain columns are
-    pushed into the scan by Catalyst.
+    pushed into the scan by Catalyst. A declared ``schema`` skips reading
+    file footers to infer one.
     """
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:
@@ -31,10 +35,10 @@ class Tables:
         self.folder = folder
 
     def emission_records(self) -> DataFrame:
-        return read_table(self.spark, self.folder, EMISSION_RECORDS)
+        return read_table(self.spark, self.folder, EMISSION_RECORDS, EMISSION_SCHEMA)
 
     def country_income(self) -> DataFrame:
-        return read_table(self.spark, self.folder, COUNTRY_INCOME)
+        return read_table(self.spark, self.folder, COUNTRY_INCOME, COUNTRY_INCOME_SCHEMA)
 
     def gdp_by_year(self) -> DataFrame:
         return read_table(self.spark, self.folder, GDP_BY_YEAR)

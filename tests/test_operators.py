@@ -95,27 +95,36 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
     rows += [("hot", None), ("mid", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, num_ranges=16).collect()}
-    for g in ("hot", "mid", "one", "two"):
-        vals = [v for k, v in rows if k == g and v is not None and v == v]
-        assert got[g].n == len(vals)
-        for i, p in enumerate(probs):
-            assert got[g][f"q_{i}"] == pytest.approx(type7(vals, p), rel=1e-12, abs=1e-12)
+    for limit in (None, 10 ** 6):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, num_ranges=16,
+                                               in_task_limit=limit).collect()}
+        for g in ("hot", "mid", "one", "two"):
+            vals = [v for k, v in rows if k == g and v is not None and v == v]
+            assert got[g].n == len(vals)
+            for i, p in enumerate(probs):
+                assert got[g][f"q_{i}"] == pytest.approx(type7(vals, p), rel=1e-12, abs=1e-12)
 
 
 def test_exact_quantiles_do_not_depend_on_partitioning(spark):
     rng = random.Random(3)
     rows = [(rng.choice("ab"), rng.random()) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    one = sorted(tuple(r) for r in exact_quantiles(df.coalesce(1), ["g"], "v", num_ranges=1).collect())
-    many = sorted(tuple(r) for r in exact_quantiles(df.repartition(8), ["g"], "v", num_ranges=8).collect())
+    one = sorted(tuple(r) for r in exact_quantiles(df.coalesce(1), ["g"], "v", num_ranges=1,
+                                                   in_task_limit=None).collect())
+    many = sorted(tuple(r) for r in exact_quantiles(df.repartition(8), ["g"], "v", num_ranges=8,
+                                                    in_task_limit=None).collect())
+    small = sorted(tuple(r) for r in exact_quantiles(df.repartition(3), ["g"], "v").collect())
     assert one == many
+    assert [r[:2] for r in small] == [r[:2] for r in one]
+    for a, b in zip(small, one):
+        assert a[2:] == pytest.approx(b[2:], rel=1e-12)
 
 
-def test_box_stats_hand_examples(spark):
+@pytest.mark.parametrize("limit", [None, 10 ** 6])
+def test_box_stats_hand_examples(spark, limit):
     rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 100]] + [("b", float(v)) for v in [0, 0, 0, 100]]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in box_stats(df, ["g"], "v").collect()}
+    got = {r.g: r for r in box_stats(df, ["g"], "v", in_task_limit=limit).collect()}
     a, b = got["a"], got["b"]
     assert (a.q1, a.median, a.q3) == (2.25, 3.5, 4.75)
     assert (a.whisker_low, a.whisker_high, a.n_outliers, a.n) == (1.0, 5.0, 1, 6)
