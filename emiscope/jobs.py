@@ -20,7 +20,7 @@ from emiscope.plans import maps as M
 from emiscope.plans import quality as Q
 from emiscope.plans.dimension import country_dimension, country_key_check as _key_check
 from emiscope.plans.fact import FACT_COLUMNS, delivered_lines, emission_fact, sector_label_map as _sectors
-from emiscope.plans.revisions import latest_revisions
+from emiscope.plans.revisions import latest_revisions, upsert_current_lines
 from emiscope.session import fresh_output_dir
 from emiscope.sources.tables import Tables, write_table
 
@@ -55,10 +55,14 @@ def build_emission_fact(spark: SparkSession, data_dir: str,
 
 def latest_revision_upsert(spark: SparkSession, data_dir: str,
                            output_dir: str | None = None) -> DataFrame:
-    """Merge every delivered line into a current-lines table and return it."""
+    """Merge every delivered line into the current-lines table and return it.
+
+    ``output_dir`` names the versioned current-lines table; merging into an
+    existing table inserts new identities, replaces older versions of a line
+    and ignores versions older than the stored one.
+    """
     lines = delivered_lines(Tables(spark, data_dir).emission_records())
-    current = latest_revisions(lines)
-    return write_table(current, _out(spark, output_dir, "current_lines"))
+    return upsert_current_lines(lines, _out(spark, output_dir, "current_lines"))
 
 
 def build_emission_fact_current(spark: SparkSession, data_dir: str,
@@ -366,4 +370,4 @@ def refresh_all_figures(spark: SparkSession, data_dir: str,
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "re", "DataFrame", "SparkSession", "F", "A", "M", "Q", "Tables",
     "write_table", "fresh_output_dir", "country_dimension", "delivered_lines", "emission_fact",
-    "latest_revisions", "FACT_COLUMNS"}]
+    "latest_revisions", "upsert_current_lines", "FACT_COLUMNS"}]

@@ -56,3 +56,8 @@ def positions(df: DataFrame, order: list[Column], alias: str,
     if partition_by:
         spec = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn(alias, F.row_number().over(spec).cast("int"))
+
+
+def sort_series(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort rows by the keys ascending, nulls last (series by key, then by x)."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])

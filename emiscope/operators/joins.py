@@ -69,3 +69,19 @@ def left_join_mapped_keys(left: DataFrame, right: DataFrame, left_key: str,
     """
     r = right.withColumnRenamed(right_key, "__right_key")
     return left.join(r, left[left_key] == r["__right_key"], "left").drop("__right_key")
+
+
+def left_join_lookup(table: DataFrame, facts: DataFrame, keys: list[str],
+                     attributes: list[str]) -> DataFrame:
+    """Re-attach attributes to an aggregate from the distinct (keys, attributes)
+    of the facts; a key with several attribute combinations gets several rows.
+
+    Keys match null-safely. The distinct projection is pre-aggregated
+    map-side, so only one row per key and task crosses the network.
+    """
+    lookup = facts.select(*keys, *attributes).distinct()
+    r = lookup.select(*[F.col(k).alias(f"__l_{k}") for k in keys], *attributes)
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & table[k].eqNullSafe(r[f"__l_{k}"])
+    return table.join(r, cond, "left").drop(*[f"__l_{k}" for k in keys])

@@ -133,6 +133,32 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
     return _order_statistics(_ranged_counts(df, keys, value, num_ranges), keys, probs)
 
 
+def group_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
+                 accuracy: int | None = None) -> DataFrame:
+    """Median of the non-missing values per group: exact, or a sketch with ``accuracy``."""
+    if accuracy is None:
+        q = exact_quantiles(df, keys, value, probs=(0.5,))
+    else:
+        q = approx_quantiles(df, keys, value, probs=(0.5,), accuracy=accuracy)
+    return q.select(*keys, F.col("q_0").alias(alias))
+
+
+def order_by_statistic(df: DataFrame, key: str, value: str, position: str = "position",
+                       accuracy: int | None = None) -> DataFrame:
+    """1-based position of each category by ascending median of ``value``.
+
+    Categories whose values are all missing come last; ties go by the
+    category label. Returns (key, median, position) for every category of df.
+    """
+    from emiscope.operators.aggregate import positions
+
+    cats = df.select(key).distinct()
+    med = group_median(df, [key], value, accuracy=accuracy)
+    joined = _join_on_keys(cats, med, [key], how="left")
+    return positions(joined, [F.col("median").asc_nulls_last(), F.col(key).asc_nulls_last()],
+                     position)
+
+
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
                      accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles per group from mergeable sketches.

@@ -17,7 +17,7 @@ from emiscope.functions.sums import safe_sum
 from emiscope.functions.text import wrap_words
 from emiscope.operators.aggregate import global_sum, positions, top_n_with_ties
 from emiscope.operators.quantiles import (approx_quantiles, box_outliers, box_stats,
-                                          exact_quantiles)
+                                          group_median)
 from emiscope.operators.reshape import period_change, pivot_wide, previous_period_diff
 
 FIGURE_YEAR = 2022
@@ -181,11 +181,7 @@ def distribution_by_region(fact: DataFrame, year: int = FIGURE_YEAR,
     rows = _year(fact, year)
     stats = box_stats(rows.where(positive("co2")).withColumn("log_co2", F.log("co2")),
                       ["region"], "log_co2", accuracy=accuracy)
-    if accuracy is None:
-        medians = exact_quantiles(rows, ["region"], "co2", probs=(0.5,))
-    else:
-        medians = approx_quantiles(rows, ["region"], "co2", probs=(0.5,), accuracy=accuracy)
-    medians = medians.select("region", F.col("q_0").alias("__raw_median"))
+    medians = group_median(rows, ["region"], "co2", alias="__raw_median", accuracy=accuracy)
     joined = stats.join(medians, "region", "left")
     ordered = positions(joined, [F.col("__raw_median").asc_nulls_last(), F.col("region").asc()],
                         "region_order")

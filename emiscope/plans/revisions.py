@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emiscope.sources import versions
 from emiscope.sources.schemas import EMISSION_FIELDS
 
 # Columns that identify one estimate line across re-publications.
@@ -39,3 +40,19 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame, identity=LINE_I
     cols = list(EMISSION_FIELDS) if current is None else current.columns
     both = incoming.select(*cols) if current is None else current.unionByName(incoming.select(*cols))
     return latest_revisions(both, identity, version)
+
+
+def upsert_current_lines(incoming: DataFrame, table: str, identity=LINE_IDENTITY,
+                         version: str = "modified_date") -> DataFrame:
+    """Merge ``incoming`` lines into the versioned current-lines ``table``.
+
+    Reads the newest finished version (none for a new table), merges, writes
+    the result as the next version and returns it read back. A failed run
+    leaves the previous version as the newest finished one.
+    """
+    spark = incoming.sparkSession
+    current = versions.read_latest(spark, table)
+    merged = merge_latest(current, incoming, identity, version)
+    n = versions.next_version(spark, table)
+    versions.publish(merged, table, n)
+    return spark.read.parquet(versions.version_path(table, n)).select(*merged.columns)

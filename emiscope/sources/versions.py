@@ -1,8 +1,8 @@
-"""Versioned snapshot tables written by streaming micro-batches.
+"""Versioned tables: each write is a complete new version of the table.
 
-Each micro-batch writes a complete new version of a small published table to
-``<table>/version=<batch id>``. A batch that is re-run after a failure writes
-the same version again, so publishing is idempotent, and readers take the
+A version lives in ``<table>/version=<n>``. Writers pick the number (a
+micro-batch id, or the next free number), so a re-run of the same step
+writes the same version again and publishing is idempotent. Readers take the
 newest version whose write finished (it holds a ``_SUCCESS`` marker).
 """
 
@@ -44,6 +44,12 @@ def publish(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table, batch_id))
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number after the newest finished version (0 for a new table)."""
+    versions = finished_versions(spark, table)
+    return versions[-1] + 1 if versions else 0
+
+
 def read_latest(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """The newest finished version of ``table``, or None before the first one."""
     versions = finished_versions(spark, table)

@@ -26,7 +26,7 @@ from emiscope.operators.aggregate import top_n_with_ties
 from emiscope.plans import quality
 from emiscope.plans.fact import emission_fact
 from emiscope.sources.schemas import EMISSION_SCHEMA
-from emiscope.streaming import snapshots
+from emiscope.sources import versions
 
 
 def read_emission_stream(spark: SparkSession, landing: str,
@@ -68,7 +68,7 @@ def start_yearly_by_type(lines: DataFrame, dimension: DataFrame, table: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("type", "year",
                            in_billions(F.coalesce("co2_sum", F.lit(0.0))).alias("co2_gt"))
-        snapshots.publish(out, table, batch_id)
+        versions.publish(out, table, batch_id)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -94,14 +94,14 @@ def start_country_year_totals(lines: DataFrame, dimension: DataFrame, table: str
         changed = batch.select("country_code", "year",
                                F.coalesce("co2_sum", F.lit(0.0)).alias("co2"), "n_rows")
         changed = changed.withColumn("log_co2", ln_positive("co2"))
-        previous = snapshots.read_before(spark, table, batch_id)
+        previous = versions.read_before(spark, table, batch_id)
         if previous is None:
             merged = changed
         else:
             kept = previous.join(changed.select("country_code", "year"),
                                  ["country_code", "year"], "left_anti")
             merged = kept.unionByName(changed)
-        snapshots.publish(merged, table, batch_id)
+        versions.publish(merged, table, batch_id)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -118,7 +118,7 @@ def start_top_emitters(lines: DataFrame, dimension: DataFrame, table: str, check
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select("country_name", F.coalesce("co2_sum", F.lit(0.0)).alias("co2"))
         top = top_n_with_ties(totals, "co2", n)
-        snapshots.publish(top.select("country_name", "co2", in_billions("co2").alias("co2_gt"),
+        versions.publish(top.select("country_name", "co2", in_billions("co2").alias("co2_gt"),
                                      "rank"), table, batch_id)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)

@@ -162,3 +162,29 @@ def test_approx_quantiles_stay_within_the_rank_error(spark):
         assert q in set(vals)
         rank = s.index(q) + 1
         assert abs(rank - p * n) <= 0.01 * n + 1
+
+
+def test_order_by_statistic_sorts_categories_by_median(spark):
+    from emiscope.operators import order_by_statistic
+    rows = [("b", 1.0), ("b", 9.0), ("b", 2.0), ("a", 5.0), ("c", None), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = [(r.k, r.median, r.position) for r in order_by_statistic(df, "k", "v").orderBy("position").collect()]
+    assert got == [("b", 2.0, 1), ("d", 2.0, 2), ("a", 5.0, 3), ("c", None, 4)]
+
+
+def test_left_join_lookup_reattaches_attributes(spark):
+    from emiscope.operators import left_join_lookup
+    totals = spark.createDataFrame([("A", 3.0), ("B", 1.0), (None, 2.0)], "k string, s double")
+    facts = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "y"), (None, "z")],
+                                  "k string, attr string")
+    got = sorted(tuple(r) for r in left_join_lookup(totals, facts, ["k"], ["attr"]).collect()
+                 if r.k is not None)
+    assert got == [("A", 3.0, "x"), ("B", 1.0, "y")]
+    nulls = [r.attr for r in left_join_lookup(totals, facts, ["k"], ["attr"]).collect() if r.k is None]
+    assert nulls == ["z"]
+
+
+def test_sort_series_puts_nulls_last(spark):
+    from emiscope.operators import sort_series
+    df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3)], "k string, x int")
+    assert [r.k for r in sort_series(df, ["k"]).collect()] == ["a", "b", None]

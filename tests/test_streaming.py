@@ -15,7 +15,7 @@ from emiscope.plans.dimension import country_dimension
 from emiscope.plans.fact import emission_fact
 from emiscope.plans.revisions import latest_revisions, merge_latest
 from emiscope.sources.schemas import EMISSION_SCHEMA, QUARANTINE_SCHEMA
-from emiscope.streaming import snapshots
+from emiscope.sources import versions
 from helpers import same_rows
 
 UTC = dt.timezone.utc
@@ -90,7 +90,7 @@ def test_yearly_totals_equal_batch(spark, inputs, scratch):
     lines, dim = inputs
     drip(spark, lines, scratch, lambda s: S.start_yearly_by_type(
         s, dim, f"{scratch}/t", f"{scratch}/ck", available_now=False))
-    got = snapshots.read_latest(spark, f"{scratch}/t")
+    got = versions.read_latest(spark, f"{scratch}/t")
     ok, why = same_rows(got.collect(), A.yearly_by_type(emission_fact(lines, dim)).collect())
     assert ok, why
 
@@ -99,7 +99,7 @@ def test_country_year_upserts_equal_batch(spark, inputs, scratch):
     lines, dim = inputs
     drip(spark, lines, scratch, lambda s: S.start_country_year_totals(
         s, dim, f"{scratch}/t", f"{scratch}/ck", available_now=False))
-    got = snapshots.read_latest(spark, f"{scratch}/t").select(
+    got = versions.read_latest(spark, f"{scratch}/t").select(
         "country_code", "year", "co2", "n_rows", "log_co2")
     ok, why = same_rows(got.collect(), A.country_year_totals(emission_fact(lines, dim)).collect())
     assert ok, why
@@ -109,7 +109,7 @@ def test_top_emitters_equal_batch(spark, inputs, scratch):
     lines, dim = inputs
     drip(spark, lines, scratch, lambda s: S.start_top_emitters(
         s, dim, f"{scratch}/t", f"{scratch}/ck", available_now=False))
-    got = snapshots.read_latest(spark, f"{scratch}/t")
+    got = versions.read_latest(spark, f"{scratch}/t")
     ok, why = same_rows(got.collect(), A.top_emitters(emission_fact(lines, dim)).collect())
     assert ok, why
 
@@ -141,3 +141,18 @@ def test_merging_revisions_in_any_order_gives_one_result(spark):
         current = merge_latest(current, part)
     ok, why = same_rows(current.collect(), once)
     assert ok, why
+
+
+def test_upserts_into_the_current_table_in_steps(spark, scratch):
+    from emiscope.plans.revisions import upsert_current_lines
+    rows = make_lines(200, seed=8)
+    later = [r[:5] + (5.0,) + r[6:10] + (r[10] + dt.timedelta(days=1), r[11]) for r in rows[:50]]
+    older = [r[:5] + (1.0,) + r[6:10] + (r[10] - dt.timedelta(days=1), r[11]) for r in rows[50:80]]
+    table = f"{scratch}/current"
+    upsert_current_lines(spark.createDataFrame(rows[:120], EMISSION_SCHEMA), table)
+    upsert_current_lines(spark.createDataFrame(later + older, EMISSION_SCHEMA), table)
+    final = upsert_current_lines(spark.createDataFrame(rows[120:], EMISSION_SCHEMA), table)
+    once = latest_revisions(spark.createDataFrame(rows + later + older, EMISSION_SCHEMA))
+    ok, why = same_rows(final.collect(), once.collect())
+    assert ok, why
+    assert versions.finished_versions(spark, table) == [0, 1, 2]
