@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emiscope.functions.sums import safe_sum
+from emiscope.functions.sums import present
 
 DEFAULT_PERIODS = tuple(range(2016, 2024))
 
@@ -48,6 +48,33 @@ def unpivot_long(df: DataFrame, ids: list[str], columns: list[str], name: str,
     return df.unpivot(ids, columns, name, value)
 
 
+def period_totals_wide(df: DataFrame, keys: list[str], period: str, value: str, periods,
+                       names: list[str] | None = None) -> DataFrame:
+    """One row per group with the total of ``value`` for each listed period.
+
+    A period's total skips null and NaN and is 0 when the group has rows in
+    that period whose values are all missing; it is null when the group has
+    no row in the period. Every group of ``df`` gets a row, also when none of
+    its rows falls in a listed period.
+
+    Plan: a single grouped aggregate with a conditional sum and a presence
+    count per period. Partial aggregates run before the one shuffle, so a
+    hot group is combined map-side.
+    """
+    periods = list(periods)
+    names = names or [str(p) for p in periods]
+    cols = []
+    for p, name in zip(periods, names):
+        here = F.col(period) == F.lit(p)
+        seen = F.count(F.when(here, F.lit(1))) > 0
+        total = F.coalesce(F.sum(F.when(here, present(value))), F.lit(0.0))
+        cols.append(F.when(seen, total).alias(name))
+    if keys:
+        return df.groupBy(*keys).agg(*cols)
+    whole = df.agg(F.count(F.lit(1)).alias("__rows"), *cols)
+    return whole.where(F.col("__rows") > 0).drop("__rows")
+
+
 def period_change(df: DataFrame, keys: list[str], value: str = "co2", period: str = "year",
                   periods=DEFAULT_PERIODS, label_prefix: str = "dif",
                   out: str = "dif", period_col: str = "period") -> DataFrame:
@@ -59,25 +86,20 @@ def period_change(df: DataFrame, keys: list[str], value: str = "co2", period: st
     group seen in ``df`` gets every listed period. With no keys the whole
     table is one group.
 
-    Plan: one aggregate to (keys, year) totals (partial sums before the
-    shuffle), a pivot over those few rows, a projection of the differences and
-    an Expand that lengthens them; the pivot takes a fixed year list.
+    Plan: one grouped aggregate to a wide row of yearly totals per group (see
+    :func:`period_totals_wide`), a projection of the differences and an
+    Expand that lengthens them.
     """
     periods = list(periods)
     years = sorted(set(periods) | {y - 1 for y in periods})
-    totals = df.groupBy(*keys, period).agg(safe_sum(value).alias("__t"))
-    group_keys = keys
-    if not keys:
-        totals = totals.withColumn("__all", F.lit(1))
-        group_keys = ["__all"]
-    wide = pivot_wide(totals, group_keys, period, "__t", years, [f"__y{y}" for y in years])
+    wide = period_totals_wide(df, keys, period, value, years, [f"__y{y}" for y in years])
     labels = [period_label(y, label_prefix) for y in periods]
-    diffs = wide.select(*group_keys, *[(F.col(f"__y{y}") - F.col(f"__y{y - 1}")).alias(lab)
-                                       for y, lab in zip(periods, labels)])
-    long = unpivot_long(diffs, group_keys, labels, period_col, out)
+    diffs = wide.select(*keys, *[(F.col(f"__y{y}") - F.col(f"__y{y - 1}")).alias(lab)
+                                 for y, lab in zip(periods, labels)])
     if not keys:
-        long = long.drop("__all")
-    return long
+        diffs = diffs.withColumn("__all", F.lit(1))
+    long = unpivot_long(diffs, keys or ["__all"], labels, period_col, out)
+    return long.drop("__all") if not keys else long
 
 
 def previous_period_diff(df: DataFrame, keys: list[str], value: str, period: str = "year",

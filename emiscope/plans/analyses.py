@@ -18,7 +18,7 @@ from emiscope.functions.text import wrap_words
 from emiscope.operators.aggregate import global_sum, positions, top_n_with_ties
 from emiscope.operators.quantiles import (approx_quantiles, box_outliers, box_stats,
                                           group_median)
-from emiscope.operators.reshape import period_change, pivot_wide, previous_period_diff
+from emiscope.operators.reshape import period_change, period_totals_wide, previous_period_diff
 
 FIGURE_YEAR = 2022
 EXCLUDED_YEAR = 2023
@@ -103,9 +103,8 @@ def country_year_wide(fact: DataFrame, years=SERIES_YEARS) -> DataFrame:
 
     A year without rows is null, a year whose values are all missing is 0.
     """
-    totals = fact.groupBy("country_code", "year").agg(safe_sum("co2").alias("co2"))
-    return pivot_wide(totals, ["country_code"], "year", "co2", list(years),
-                      [f"y{y}" for y in years])
+    return period_totals_wide(fact, ["country_code"], "year", "co2", list(years),
+                              [f"y{y}" for y in years])
 
 
 def totals_by_arrival_day(fact_with_arrival: DataFrame, arrival: str = "created_date") -> DataFrame:
