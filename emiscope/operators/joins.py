@@ -9,6 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Largest aggregate, in rows, that is fetched once and reused as a local table.
+SMALL_RESULT_ROWS = 100_000
+
+
+def collect_if_small(df: DataFrame, max_rows: int = SMALL_RESULT_ROWS) -> DataFrame | None:
+    """``df`` fetched once into a local table when it has at most ``max_rows`` rows.
+
+    Meant for small aggregates (per-group fences, country totals) that a
+    large side is joined with: the local table has exact statistics, so
+    Spark broadcasts it, and the aggregate is not computed a second time.
+    Returns None above the limit; the caller then keeps a shuffle join.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 # Outcomes of size checks, per session, plan and input files.
 _checked: dict[tuple, bool] = {}
 

@@ -63,3 +63,9 @@ def test_top_n_trims_before_the_exchange(spark, folder):
 def test_sums_are_partial_before_the_shuffle(spark, folder):
     text = plan_text(jobs.yearly_by_type(spark, folder))
     assert "partial_sum" in text
+
+
+@pytest.mark.parametrize("name", ["distribution_by_income", "box_outliers_by_region", "map_table"])
+def test_small_aggregates_are_broadcast_not_shuffled_against(spark, folder, name):
+    text = plan_text(getattr(jobs, name)(spark, folder))
+    assert "SortMergeJoin" not in text, name
