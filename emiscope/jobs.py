@@ -193,6 +193,14 @@ def approx_median_by_country_type(spark, data_dir):
 
 # GDP and maps ---------------------------------------------------------------
 
+def emission_intensity(spark, data_dir, year: int = A.FIGURE_YEAR):
+    return A.emission_intensity(load_fact(spark, data_dir, years=[year]), year)
+
+
+def sector_share_by_region(spark, data_dir):
+    return A.sector_share_by_region(load_fact(spark, data_dir))
+
+
 def gdp_vs_sector_emissions(spark, data_dir, year: int = A.FIGURE_YEAR):
     return A.gdp_vs_sector_emissions(load_fact(spark, data_dir, years=[year]), year)
 

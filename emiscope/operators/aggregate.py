@@ -26,15 +26,16 @@ def grouped_sum(df: DataFrame, keys: list[str], value: str,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def top_n_with_ties(df: DataFrame, value: str, n: int = 10,
+def top_n_with_ties(df: DataFrame, value: str, n: int | None = 10,
                     partition_by: list[str] | None = None,
                     rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..n by descending ``value``, ties at the cut kept.
 
     rank is 1 plus the number of rows (in the same partition) with a strictly
-    larger value. Null and NaN values are dropped first. Apply to aggregated
-    rows: the filter on rank lets Spark trim each task to its own top rows
-    before the exchange, so the final ranking task sees few rows.
+    larger value. Null and NaN values are dropped first; ``n=None`` ranks every
+    row without a cut. Apply to aggregated rows: the filter on rank lets Spark
+    trim each task to its own top rows before the exchange, so the final
+    ranking task sees few rows.
     """
     v = F.col(value)
     spec = Window.orderBy(v.desc())
@@ -42,7 +43,7 @@ def top_n_with_ties(df: DataFrame, value: str, n: int = 10,
         spec = Window.partitionBy(*partition_by).orderBy(v.desc())
     ranked = (df.where(v.isNotNull() & ~F.isnan(v))
                 .withColumn(rank_col, F.rank().over(spec).cast("int")))
-    return ranked.where(F.col(rank_col) <= n)
+    return ranked if n is None else ranked.where(F.col(rank_col) <= n)
 
 
 def positions(df: DataFrame, order: list[Column], alias: str,

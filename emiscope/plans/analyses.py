@@ -313,3 +313,30 @@ def missing_year_report(fact: DataFrame, years=SERIES_YEARS) -> DataFrame:
     gaps = listed.where(~F.array_contains("__present", F.col("year")))
     return gaps.select("country_code", "type", F.col("year").cast("int").alias("year"),
                        F.array_contains("__present", F.col("year") - 1).alias("prev_present"))
+
+
+# Intensity and shares -------------------------------------------------------
+
+def emission_intensity(fact: DataFrame, year: int = FIGURE_YEAR) -> DataFrame:
+    """Tonnes of CO2 per million dollars of GDP for each country with a positive GDP.
+
+    co2 is the country's total of the year; rank orders countries by
+    descending intensity, ties sharing a rank.
+    """
+    totals = (_year(fact, year).where(positive("gdp"))
+              .groupBy("country_code", "country_name", "gdp").agg(safe_sum("co2").alias("co2")))
+    with_intensity = totals.withColumn("intensity", F.col("co2") / (F.col("gdp") / F.lit(1e6)))
+    ranked = top_n_with_ties(with_intensity, "intensity", n=None)
+    return ranked.select("country_code", "country_name", "co2", "gdp", "intensity", "rank")
+
+
+def sector_share_by_region(fact: DataFrame) -> DataFrame:
+    """Each transport type's share of its region's total, per region and year.
+
+    share is null when the region's total of the year is 0.
+    """
+    from pyspark.sql import Window
+    totals = fact.groupBy("region", "year", "type").agg(safe_sum("co2").alias("co2"))
+    region_total = F.sum("co2").over(Window.partitionBy("region", "year"))
+    return totals.select("region", "year", "type", "co2",
+                         (F.col("co2") / F.nullif(region_total, F.lit(0.0))).alias("share"))
