@@ -143,3 +143,13 @@ def test_group_totals_add_up_to_the_global_total(tables):
     by_type = sum(r.co2 for r in A.total_by_type(fact).collect())
     by_country = sum(r.co2 for r in A.country_year_totals(fact).collect())
     assert by_type == by_country == 625.0
+
+
+def test_intensity_and_shares(tables):
+    fact, _ = tables
+    got = [(r.country_code, r.intensity, r.rank) for r in A.emission_intensity(fact).orderBy("rank").collect()]
+    assert got == [("AAA", 200000.0, 1), ("CCC", 0.0, 2)]
+    shares = {(r.region, r.year, r.type): r.share for r in A.sector_share_by_region(fact).collect()}
+    assert shares[("North", 2022, "Road")] == 0.75 and shares[("North", 2022, "Aviation")] == 0.25
+    assert shares[("South", 2022, "Railways")] == 1.0 and shares[("South", 2022, "Other")] == 0.0
+    assert shares[("South", 2021, "Other")] == 1.0
