@@ -201,6 +201,11 @@ def sector_share_by_region(spark, data_dir):
     return A.sector_share_by_region(load_fact(spark, data_dir))
 
 
+def monthly_profile(spark, data_dir):
+    fact = load_fact(spark, data_dir, carry=("start_time", "temporal_granularity"))
+    return A.monthly_profile(fact)
+
+
 def gdp_vs_sector_emissions(spark, data_dir, year: int = A.FIGURE_YEAR):
     return A.gdp_vs_sector_emissions(load_fact(spark, data_dir, years=[year]), year)
 

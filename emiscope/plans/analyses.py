@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emiscope.functions.categories import INCOME_LEVELS, level_position
+from emiscope.functions.instants import utc_date
 from emiscope.functions.numeric import in_billions, ln_positive, positive
-from emiscope.functions.sums import safe_sum
+from emiscope.functions.sums import partial_sum, safe_sum
 from emiscope.functions.text import wrap_words
 from emiscope.operators.aggregate import global_sum, positions, top_n_with_ties
 from emiscope.operators.quantiles import (approx_quantiles, box_outliers, box_stats,
@@ -340,3 +341,31 @@ def sector_share_by_region(fact: DataFrame) -> DataFrame:
     region_total = F.sum("co2").over(Window.partitionBy("region", "year"))
     return totals.select("region", "year", "type", "co2",
                          (F.col("co2") / F.nullif(region_total, F.lit(0.0))).alias("share"))
+
+
+def monthly_profile(lines: DataFrame) -> DataFrame:
+    """Seasonal profile: CO2 per country, type and calendar month of monthly lines.
+
+    ``lines`` is the fact table carrying start_time and temporal_granularity;
+    yearly lines are left out because they cannot be placed in a month. Per
+    (country_code, type, month): co2 is the total (null and NaN skipped),
+    n_years the number of years with a line in that month, and share the
+    month's part of the country and type's total over all months, null when
+    that total is 0.
+
+    Plan: one grouped aggregate per (country, type, month, year) - partial
+    sums before the shuffle, so a country holding many lines sends only a
+    few rows per task - then small re-groupings of those totals.
+    """
+    from pyspark.sql import Window
+    monthly = lines.where(F.lower(F.trim("temporal_granularity")) == F.lit("month"))
+    by_year = (monthly.groupBy("country_code", "type",
+                               F.month(utc_date("start_time")).alias("month"), "year")
+               .agg(partial_sum("co2").alias("co2")))
+    totals = (by_year.groupBy("country_code", "type", "month")
+              .agg(F.count(F.lit(1)).alias("n_years"),
+                   F.coalesce(F.sum("co2"), F.lit(0.0)).alias("co2")))
+    whole = F.sum("co2").over(Window.partitionBy("country_code", "type"))
+    return totals.select("country_code", "type", "month", "n_years", "co2",
+                         (F.col("co2") / F.nullif(whole, F.lit(0.0))).alias("share"))
+

@@ -153,3 +153,41 @@ def test_intensity_and_shares(tables):
     assert shares[("North", 2022, "Road")] == 0.75 and shares[("North", 2022, "Aviation")] == 0.25
     assert shares[("South", 2022, "Railways")] == 1.0 and shares[("South", 2022, "Other")] == 0.0
     assert shares[("South", 2021, "Other")] == 1.0
+
+
+def test_monthly_profile_by_hand(spark):
+    # Monthly lines of two made-up countries; a yearly line, a NaN, a null, a
+    # repeated line and a month seen in two years.
+    monthly = [
+        ("AAA", 2021, 1, "road-transportation", "month", 10.0),
+        ("AAA", 2022, 1, "road-transportation", "month", 30.0),
+        ("AAA", 2022, 1, "road-transportation", "month", 30.0),
+        ("AAA", 2022, 7, "road-transportation", "month", 30.0),
+        ("AAA", 2022, 7, "domestic-aviation", "month", float("nan")),
+        ("AAA", 2022, 8, "road-transportation", "month", None),
+        ("AAA", 2022, 1, "road-transportation", "year", 500.0),
+        ("CCC", 2022, 3, "other-transport", "month", 0.0),
+    ]
+    rows = []
+    for i, (code, year, month, sector, grain, q) in enumerate(monthly):
+        start = dt.datetime(year, month, 1, tzinfo=UTC)
+        rows.append((code, start, start, sector, "co2", q, "tonnes", grain, 2000 + i, start, start,
+                     FILE.format(sector)))
+    records = spark.createDataFrame(rows, EMISSION_SCHEMA)
+    income = spark.createDataFrame(
+        [("AAA", "North", "High income", None, "Alpha"), ("CCC", "South", "Low income", None, "Gamma")],
+        "country_code string, region string, income_group string, special_notes string, "
+        "table_name string")
+    gdp = spark.createDataFrame([("AAA", "Alpha", 1.0), ("CCC", "Gamma", 1.0)],
+                                "country_code string, country_name string, x2022 double")
+    fact = emission_fact(records, country_dimension(income, gdp),
+                         carry=("start_time", "temporal_granularity"))
+    got = {(r.country_code, r.type, r.month): (r.n_years, r.co2, r.share)
+           for r in A.monthly_profile(fact).collect()}
+    assert got == {
+        ("AAA", "Road", 1): (2, 70.0, 0.7),
+        ("AAA", "Road", 7): (1, 30.0, 0.3),
+        ("AAA", "Road", 8): (1, 0.0, 0.0),
+        ("AAA", "Aviation", 7): (1, 0.0, None),
+        ("CCC", "Other", 3): (1, 0.0, None),
+    }
