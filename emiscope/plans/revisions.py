@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emiscope.functions.instants import utc_year
 from emiscope.sources import versions
 from emiscope.sources.schemas import EMISSION_FIELDS
 
 # Columns that identify one estimate line across re-publications.
 LINE_IDENTITY = ("source_id", "iso3_country", "original_inventory_sector", "gas", "start_time")
 
+# Partition column of the current-lines table: the UTC year of start_time.
+# start_time is part of the identity, so every version of a line is in one year.
+LINE_YEAR = "line_year"
+
 
 def latest_revisions(lines: DataFrame, identity=LINE_IDENTITY,
                      version: str = "modified_date") -> DataFrame:
@@ -46,13 +51,21 @@ def upsert_current_lines(incoming: DataFrame, table: str, identity=LINE_IDENTITY
                          version: str = "modified_date") -> DataFrame:
     """Merge ``incoming`` lines into the versioned current-lines ``table``.
 
-    Reads the newest finished version (none for a new table), merges, writes
-    the result as the next version and returns it read back. A failed run
-    leaves the previous version as the newest finished one.
+    The table is partitioned by the UTC year of start_time. Only the years
+    the incoming lines fall in are read (newest finished version of each),
+    merged and written as the next version; other years are not touched, so
+    a late batch for one year costs one year's rewrite, not the table's. The
+    whole table is returned, read back. A failed run leaves the previous
+    versions as the newest finished ones.
     """
     spark = incoming.sparkSession
-    current = versions.read_latest(spark, table)
-    merged = merge_latest(current, incoming, identity, version)
+    cols = list(EMISSION_FIELDS)
+    tagged = incoming.select(*cols).withColumn(LINE_YEAR, utc_year("start_time"))
+    # One small row per calendar year the batch touches.
+    touched = {str(y) for (y,) in tagged.select(LINE_YEAR).distinct().collect()}
+    current = versions.read_latest_partitions(spark, table, LINE_YEAR, touched)
+    both = tagged if current is None else current.select(*tagged.columns).unionByName(tagged)
+    merged = latest_revisions(both, identity, version)
     n = versions.next_version(spark, table)
-    versions.publish(merged, table, n)
-    return spark.read.parquet(versions.version_path(table, n)).select(*merged.columns)
+    versions.publish(merged, table, n, partition_by=[LINE_YEAR])
+    return versions.read_latest_partitions(spark, table, LINE_YEAR).select(*cols)

@@ -4,6 +4,11 @@ A version lives in ``<table>/version=<n>``. Writers pick the number (a
 micro-batch id, or the next free number), so a re-run of the same step
 writes the same version again and publishing is idempotent. Readers take the
 newest version whose write finished (it holds a ``_SUCCESS`` marker).
+
+A partitioned versioned table writes into each version only the partitions
+that changed (``<table>/version=<n>/<column>=<value>``); readers take every
+partition from the newest finished version holding it, so a change to one
+year rewrites that year only.
 """
 
 from __future__ import annotations
@@ -39,9 +44,13 @@ def version_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{_VERSION}{batch_id}"
 
 
-def publish(df: DataFrame, table: str, batch_id: int) -> None:
+def publish(df: DataFrame, table: str, batch_id: int,
+            partition_by: list[str] | None = None) -> None:
     """Write ``df`` as version ``batch_id`` of ``table`` (replacing a partial one)."""
-    df.write.mode("overwrite").parquet(version_path(table, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version_path(table, batch_id))
 
 
 def next_version(spark: SparkSession, table: str) -> int:
@@ -66,3 +75,34 @@ def read_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | N
     if not older:
         return None
     return spark.read.parquet(version_path(table, older[-1]))
+
+
+def newest_partitions(spark: SparkSession, table: str, column: str) -> dict[str, int]:
+    """For each value of partition ``column``, the newest finished version holding it."""
+    fs, _, jvm = _fs(spark, table)
+    newest: dict[str, int] = {}
+    prefix = column + "="
+    for v in finished_versions(spark, table):
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version_path(table, v))):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                newest[name[len(prefix):]] = v
+    return newest
+
+
+def read_latest_partitions(spark: SparkSession, table: str, column: str,
+                           values: set[str] | None = None) -> DataFrame | None:
+    """The table assembled from the newest version of each partition.
+
+    ``values`` (partition values as written in folder names) limits the read
+    to those partitions. Returns None when no chosen partition exists yet.
+    The partition ``column`` is kept; the version number is not.
+    """
+    newest = newest_partitions(spark, table, column)
+    chosen = [f"{version_path(table, v)}/{column}={value}" for value, v in sorted(newest.items())
+              if values is None or value in values]
+    if not chosen:
+        return None
+    return (spark.read.option("basePath", table.rstrip("/")).parquet(*chosen)
+            .drop(_VERSION.rstrip("=")))
+

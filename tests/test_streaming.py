@@ -156,3 +156,22 @@ def test_upserts_into_the_current_table_in_steps(spark, scratch):
     ok, why = same_rows(final.collect(), once.collect())
     assert ok, why
     assert versions.finished_versions(spark, table) == [0, 1, 2]
+    assert set(versions.newest_partitions(spark, table, "line_year")) == {
+        str(r[1].year) for r in rows}
+
+
+def test_a_late_batch_rewrites_only_its_year(spark, scratch):
+    from emiscope.plans.revisions import upsert_current_lines
+    rows = make_lines(150, seed=11)
+    late = [r for r in make_lines(150, seed=12) if r[1].year == 2016]
+    revised = [r[:5] + (9.0,) + r[6:10] + (r[10] + dt.timedelta(days=2), r[11])
+               for r in rows if r[1].year == 2016][:10]
+    table = f"{scratch}/current_late"
+    upsert_current_lines(spark.createDataFrame(rows, EMISSION_SCHEMA), table)
+    final = upsert_current_lines(spark.createDataFrame(late + revised, EMISSION_SCHEMA), table)
+    newest = versions.newest_partitions(spark, table, "line_year")
+    assert {y for y, v in newest.items() if v == 1} == {"2016"}
+    assert {y for y, v in newest.items() if v == 0} == {str(r[1].year) for r in rows} - {"2016"}
+    once = latest_revisions(spark.createDataFrame(rows + late + revised, EMISSION_SCHEMA))
+    ok, why = same_rows(final.collect(), once.collect())
+    assert ok, why
