@@ -92,7 +92,10 @@ def country_year_wide(spark, data_dir):
 
 def gdp_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide GDP table as one row per code and year column, nulls kept."""
-    gdp = Tables(spark, data_dir).gdp_by_year()
+    return _gdp_long(Tables(spark, data_dir).gdp_by_year())
+
+
+def _gdp_long(gdp: DataFrame) -> DataFrame:
     year_cols = [c for c in gdp.columns if re.fullmatch(r"x\d{4}", c)]
     long = gdp.unpivot(["country_code", "country_name"], year_cols, "__col", "gdp")
     return long.select("country_code", "country_name",
@@ -201,6 +204,12 @@ def sector_share_by_region(spark, data_dir):
     return A.sector_share_by_region(load_fact(spark, data_dir))
 
 
+def gdp_growth_vs_emission_change(spark, data_dir):
+    t = Tables(spark, data_dir)
+    fact = emission_fact(t.emission_records(), _dimension(t))
+    return A.gdp_growth_vs_emission_change(fact, _gdp_long(t.gdp_by_year()))
+
+
 def monthly_profile(spark, data_dir):
     fact = load_fact(spark, data_dir, carry=("start_time", "temporal_granularity"))
     return A.monthly_profile(fact)

@@ -369,3 +369,35 @@ def monthly_profile(lines: DataFrame) -> DataFrame:
     return totals.select("country_code", "type", "month", "n_years", "co2",
                          (F.col("co2") / F.nullif(whole, F.lit(0.0))).alias("share"))
 
+
+def gdp_growth_vs_emission_change(fact: DataFrame, gdp_long: DataFrame) -> DataFrame:
+    """Year-over-year GDP growth beside the change of CO2, per country and year.
+
+    One row per (country_code, year) with facts. co2 is the year's total
+    (null and NaN skipped); co2_change and co2_growth compare it with the
+    previous calendar year's total, and gdp_growth compares GDP (from
+    ``gdp_long``: country_code, year, gdp) with the previous year's. A
+    missing previous year, or a previous value of 0, gives null. decoupled
+    is true where GDP grew while CO2 fell.
+
+    Plan: one grouped aggregate of the facts; the previous year comes from a
+    one-year range frame over the per-country totals (a few rows per
+    country), and GDP - one row per code and year - joins after a size check.
+    """
+    from pyspark.sql import Window
+
+    from emiscope.operators.joins import broadcast_if_small
+    by_country = Window.partitionBy("country_code").orderBy("year").rangeBetween(-1, -1)
+    totals = fact.groupBy("country_code", "year").agg(safe_sum("co2").alias("co2"))
+    totals = totals.withColumn("__co2_prev", F.max("co2").over(by_country))
+    gdp = gdp_long.select("country_code", F.col("year").cast("int").alias("year"),
+                          F.col("gdp").cast("double").alias("gdp"))
+    gdp = gdp.withColumn("__gdp_prev", F.max("gdp").over(by_country))
+    joined = totals.join(broadcast_if_small(gdp), ["country_code", "year"], "left")
+    gdp_growth = F.col("gdp") / F.nullif(F.col("__gdp_prev"), F.lit(0.0)) - F.lit(1.0)
+    co2_growth = F.col("co2") / F.nullif(F.col("__co2_prev"), F.lit(0.0)) - F.lit(1.0)
+    return joined.select(
+        "country_code", "year", "gdp", gdp_growth.alias("gdp_growth"), "co2",
+        (F.col("co2") - F.col("__co2_prev")).alias("co2_change"), co2_growth.alias("co2_growth"),
+        ((gdp_growth > F.lit(0.0)) & (co2_growth < F.lit(0.0))).alias("decoupled"))
+

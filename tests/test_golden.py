@@ -191,3 +191,26 @@ def test_monthly_profile_by_hand(spark):
         ("AAA", "Aviation", 7): (1, 0.0, None),
         ("CCC", "Other", 3): (1, 0.0, None),
     }
+
+
+def test_gdp_growth_beside_emission_change(spark, tables):
+    fact, _ = tables
+    gdp = spark.createDataFrame(
+        [("AAA", 2021, 900.0), ("AAA", 2022, 1000.0), ("AAA", 2023, 1100.0),
+         ("CCC", 2021, 50.0), ("CCC", 2022, 60.0), ("CCC", 2023, None)],
+        "country_code string, year int, gdp double")
+    got = {(r.country_code, r.year): r for r in A.gdp_growth_vs_emission_change(fact, gdp).collect()}
+    assert set(got) == {("AAA", 2021), ("AAA", 2022), ("AAA", 2023), ("BBB", 2020),
+                        ("BBB", 2022), ("CCC", 2021), ("CCC", 2022)}
+    a21, a22, a23 = got[("AAA", 2021)], got[("AAA", 2022)], got[("AAA", 2023)]
+    assert a21.gdp_growth is None and a21.co2_change is None and a21.decoupled is None
+    assert a22.gdp_growth == pytest.approx(1000 / 900 - 1) and a22.co2 == 200.0
+    assert (a22.co2_change, a22.co2_growth, a22.decoupled) == (100.0, 1.0, False)
+    assert a23.gdp_growth == pytest.approx(0.1)
+    assert (a23.co2_change, a23.co2_growth, a23.decoupled) == (-160.0, -0.8, True)
+    # BBB has no 2021 line and no GDP: every change in 2022 is null
+    b22 = got[("BBB", 2022)]
+    assert (b22.gdp, b22.co2_change, b22.co2_growth, b22.decoupled) == (None, None, None, None)
+    c22 = got[("CCC", 2022)]
+    assert c22.gdp_growth == pytest.approx(0.2)
+    assert (c22.co2, c22.co2_change, c22.co2_growth, c22.decoupled) == (0.0, -5.0, -1.0, True)
