@@ -20,7 +20,8 @@ from emiscope.plans import maps as M
 from emiscope.plans import quality as Q
 from emiscope.plans.dimension import country_dimension, country_key_check as _key_check
 from emiscope.plans.fact import FACT_COLUMNS, delivered_lines, emission_fact, sector_label_map as _sectors
-from emiscope.plans.revisions import latest_revisions, upsert_current_lines
+from emiscope.plans.revisions import latest_revisions, revision_impact as _revision_impact
+from emiscope.plans.revisions import upsert_current_lines
 from emiscope.session import fresh_output_dir
 from emiscope.sources.tables import Tables, write_table
 
@@ -65,6 +66,12 @@ def latest_revision_upsert(spark: SparkSession, data_dir: str,
     return upsert_current_lines(lines, _out(spark, output_dir, "current_lines"))
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 per country and year over all delivered lines beside the newest versions only."""
+    t = Tables(spark, data_dir)
+    return _revision_impact(delivered_lines(t.emission_records()), _dimension(t))
+
+
 def build_emission_fact_current(spark: SparkSession, data_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
     """The fact table of the newest version of each line, written and read back."""

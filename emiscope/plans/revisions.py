@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emiscope.functions.instants import utc_year
+from emiscope.functions.sums import partial_sum, safe_sum
+from emiscope.operators.joins import broadcast_if_small
+from emiscope.plans.fact import MEASURED_GAS
 from emiscope.sources import versions
 from emiscope.sources.schemas import EMISSION_FIELDS
 
@@ -38,6 +41,45 @@ def latest_revisions(lines: DataFrame, identity=LINE_IDENTITY,
     return newest.select(*[F.col(f"__row.`{c}`").alias(c) for c in fields])
 
 
+def revision_impact(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTITY,
+                    version: str = "modified_date", gas: str = MEASURED_GAS) -> DataFrame:
+    """How much repeated and re-published lines add to each country-year total.
+
+    ``lines`` are delivered lines; ``dimension`` the known countries. Per
+    (country_code, year) of the measured gas: co2_all_lines and n_lines over
+    every line (what the figures count), co2_current and n_current over the
+    newest version of each line (as :func:`latest_revisions` picks it),
+    excess = co2_all_lines - co2_current and excess_share = excess /
+    co2_all_lines (null when that total is 0). Totals skip null and NaN.
+
+    Plan: unknown countries are dropped by a semi-join with the broadcast
+    dimension; one grouped aggregate by line identity then yields, per line,
+    its newest version's value, the sum over all its versions and their
+    count - all partial aggregates, so repeats combine before the shuffle -
+    and a small second aggregate rolls those up per country and year.
+    """
+    fields = list(lines.columns)
+    ordered = [version, *[c for c in fields if c != version]]
+    codes = dimension.select(F.col("country_code").alias("iso3_country"))
+    known = (lines.where(F.col("gas") == F.lit(gas))
+             .join(broadcast_if_small(codes), "iso3_country", "left_semi"))
+    per_line = known.groupBy(*identity).agg(
+        F.max(F.struct(*ordered))["emissions_quantity"].alias("__current"),
+        partial_sum("emissions_quantity").alias("__all"),
+        F.count(F.lit(1)).alias("__n"))
+    totals = per_line.groupBy(F.col("iso3_country").alias("country_code"),
+                              utc_year("start_time").alias("year")).agg(
+        F.coalesce(F.sum("__all"), F.lit(0.0)).alias("co2_all_lines"),
+        F.sum("__n").alias("n_lines"),
+        safe_sum("__current").alias("co2_current"),
+        F.count(F.lit(1)).alias("n_current"))
+    excess = F.col("co2_all_lines") - F.col("co2_current")
+    return totals.select(
+        "country_code", "year", "co2_all_lines", "n_lines", "co2_current", "n_current",
+        excess.alias("excess"),
+        (excess / F.nullif(F.col("co2_all_lines"), F.lit(0.0))).alias("excess_share"))
+
+
 def merge_latest(current: DataFrame | None, incoming: DataFrame, identity=LINE_IDENTITY,
                  version: str = "modified_date") -> DataFrame:
     """Upsert ``incoming`` into ``current``: new identities are inserted, newer

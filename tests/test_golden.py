@@ -214,3 +214,37 @@ def test_gdp_growth_beside_emission_change(spark, tables):
     c22 = got[("CCC", 2022)]
     assert c22.gdp_growth == pytest.approx(0.2)
     assert (c22.co2, c22.co2_change, c22.co2_growth, c22.decoupled) == (0.0, -5.0, -1.0, True)
+
+
+def test_revision_impact_by_hand(spark):
+    from emiscope.plans.revisions import revision_impact
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    t1 = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    y22 = dt.datetime(2022, 3, 1, tzinfo=UTC)
+    # (code, source, gas, quantity, modified): made-up lines of one period
+    lines = [
+        ("AAA", 1, "co2", 10.0, t0),   # first version of line 1
+        ("AAA", 1, "co2", 10.0, t0),   # exact repeat
+        ("AAA", 1, "co2", 12.0, t1),   # re-published: the newest version
+        ("AAA", 2, "co2", 5.0, t0),    # a line seen once
+        ("AAA", 3, "co2", 3.0, t1),    # tie at the newest version: 4.0 wins
+        ("AAA", 3, "co2", 4.0, t1),
+        ("AAA", 4, "co2", float("nan"), t0),
+        ("AAA", 5, "ch4", 99.0, t0),   # another gas
+        ("ZZZ", 6, "co2", 50.0, t0),   # unknown country
+    ]
+    rows = [(code, y22, y22, "road-transportation", gas, q, "tonnes", "month", src, t, t,
+             FILE.format("road-transportation")) for code, src, gas, q, t in lines]
+    records = spark.createDataFrame(rows, EMISSION_SCHEMA)
+    income = spark.createDataFrame([("AAA", "North", "High income", None, "Alpha")],
+                                   "country_code string, region string, income_group string, "
+                                   "special_notes string, table_name string")
+    gdp = spark.createDataFrame([("AAA", "Alpha", 1.0)],
+                                "country_code string, country_name string, x2022 double")
+    got = revision_impact(records, country_dimension(income, gdp)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.country_code, r.year) == ("AAA", 2022)
+    assert (r.co2_all_lines, r.n_lines) == (44.0, 7)
+    assert (r.co2_current, r.n_current) == (21.0, 4)
+    assert r.excess == 23.0 and r.excess_share == pytest.approx(23.0 / 44.0)

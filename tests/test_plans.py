@@ -14,7 +14,9 @@ BATCH_JOBS = [
     "top_emitters_by_code", "top_emitters_by_type", "largest_increases", "map_bins_by_year",
     "recent_change_by_country", "missing_year_report", "fact_drop_audit",
     "unmatched_country_codes", "sector_label_map", "totals_by_arrival_day",
-    "approx_distribution_by_income", "approx_median_by_country_type",
+    "approx_distribution_by_income", "approx_median_by_country_type", "monthly_profile",
+    "gdp_growth_vs_emission_change", "revision_impact", "sector_share_by_region",
+    "emission_intensity",
 ]
 
 
@@ -69,3 +71,10 @@ def test_sums_are_partial_before_the_shuffle(spark, folder):
 def test_small_aggregates_are_broadcast_not_shuffled_against(spark, folder, name):
     text = plan_text(getattr(jobs, name)(spark, folder))
     assert "SortMergeJoin" not in text, name
+
+
+def test_revision_impact_shuffles_lines_once(spark, folder):
+    text = plan_text(jobs.revision_impact(spark, folder))
+    assert "LeftSemi" in text and "SortMergeJoin" not in text
+    assert "partial_max" in text and "partial_sum" in text
+
