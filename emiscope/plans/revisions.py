@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emiscope.functions.instants import utc_year
-from emiscope.functions.sums import partial_sum, safe_sum
+from emiscope.functions.sums import partial_sum, present, safe_sum
 from emiscope.operators.joins import broadcast_if_small
 from emiscope.plans.fact import MEASURED_GAS
 from emiscope.sources import versions
@@ -50,7 +50,8 @@ def revision_impact(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTI
     every line (what the figures count), co2_current and n_current over the
     newest version of each line (as :func:`latest_revisions` picks it),
     excess = co2_all_lines - co2_current and excess_share = excess /
-    co2_all_lines (null when that total is 0). Totals skip null and NaN.
+    co2_all_lines (null when that total is 0). Totals skip null and NaN;
+    excess is summed line by line, so it is exactly 0 where no line repeats.
 
     Plan: unknown countries are dropped by a semi-join with the broadcast
     dimension; one grouped aggregate by line identity then yields, per line,
@@ -67,17 +68,21 @@ def revision_impact(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTI
         F.max(F.struct(*ordered))["emissions_quantity"].alias("__current"),
         partial_sum("emissions_quantity").alias("__all"),
         F.count(F.lit(1)).alias("__n"))
+    # Each line's own excess (its versions' sum minus its newest value) is
+    # exactly 0 for a line seen once, so excess carries no rounding noise
+    # from subtracting two large totals.
+    line_excess = (F.coalesce(F.col("__all"), F.lit(0.0))
+                   - F.coalesce(present("__current"), F.lit(0.0)))
     totals = per_line.groupBy(F.col("iso3_country").alias("country_code"),
                               utc_year("start_time").alias("year")).agg(
         F.coalesce(F.sum("__all"), F.lit(0.0)).alias("co2_all_lines"),
         F.sum("__n").alias("n_lines"),
         safe_sum("__current").alias("co2_current"),
-        F.count(F.lit(1)).alias("n_current"))
-    excess = F.col("co2_all_lines") - F.col("co2_current")
+        F.count(F.lit(1)).alias("n_current"),
+        F.coalesce(F.sum(line_excess), F.lit(0.0)).alias("excess"))
     return totals.select(
-        "country_code", "year", "co2_all_lines", "n_lines", "co2_current", "n_current",
-        excess.alias("excess"),
-        (excess / F.nullif(F.col("co2_all_lines"), F.lit(0.0))).alias("excess_share"))
+        "country_code", "year", "co2_all_lines", "n_lines", "co2_current", "n_current", "excess",
+        (F.col("excess") / F.nullif(F.col("co2_all_lines"), F.lit(0.0))).alias("excess_share"))
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame, identity=LINE_IDENTITY,
