@@ -23,6 +23,7 @@ from emiscope.plans.fact import FACT_COLUMNS, delivered_lines, emission_fact, se
 from emiscope.plans.revisions import latest_revisions, revision_impact as _revision_impact
 from emiscope.plans.revisions import upsert_current_lines
 from emiscope.session import fresh_output_dir
+from emiscope.sources.schemas import EMISSION_FIELDS
 from emiscope.sources.tables import Tables, write_table
 
 
@@ -291,14 +292,18 @@ def missing_year_report(spark, data_dir):
 
 def validate_emission_records(spark: SparkSession, data_dir: str,
                               output_dir: str | None = None) -> DataFrame:
-    """Write failing lines (once per reason) to a quarantine table and passing
-    lines to a clean table; return the quarantine table."""
+    """Write failing lines (once per reason) and passing lines; return the failing ones.
+
+    One scan and one write: the lines table under ``output_dir`` is
+    partitioned by status, so ``status=clean`` holds the passing lines (reason
+    null) and ``status=quarantine`` one row per line and failed check.
+    """
     t = Tables(spark, data_dir)
     flagged = Q.flag_lines(t.emission_records(), _dimension(t))
     root = _out(spark, output_dir, "validation")
-    flagged = write_table(flagged, f"{root}/flagged")
-    write_table(Q.clean_rows(flagged), f"{root}/clean")
-    return write_table(Q.quarantine_rows(flagged), f"{root}/quarantine")
+    lines = write_table(Q.split_rows(flagged), f"{root}/lines", partition_by=["status"])
+    quarantined = lines.where(F.col("status") == F.lit(Q.QUARANTINED))
+    return quarantined.select(*EMISSION_FIELDS, "reason")
 
 
 def fact_drop_audit(spark, data_dir):
@@ -399,4 +404,4 @@ def refresh_all_figures(spark: SparkSession, data_dir: str,
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "re", "DataFrame", "SparkSession", "F", "A", "M", "Q", "Tables",
     "write_table", "fresh_output_dir", "country_dimension", "delivered_lines", "emission_fact",
-    "latest_revisions", "upsert_current_lines", "FACT_COLUMNS"}]
+    "latest_revisions", "upsert_current_lines", "FACT_COLUMNS", "EMISSION_FIELDS"}]

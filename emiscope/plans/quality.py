@@ -65,6 +65,23 @@ def clean_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("reasons") == 0).select(*EMISSION_FIELDS)
 
 
+# Values of the status column of the split lines table.
+CLEAN, QUARANTINED = "clean", "quarantine"
+
+
+def split_rows(flagged: DataFrame, status: str = "status") -> DataFrame:
+    """Clean and quarantined lines in one table, told apart by ``status``.
+
+    A clean line appears once with a null reason; a failing line once per
+    failed check with that reason. Written partitioned by ``status``, both
+    tables come from one scan of the lines and one write.
+    """
+    reason = F.explode_outer("reasons").alias("reason")
+    rows = flagged.select(*EMISSION_FIELDS, reason)
+    return rows.withColumn(status, F.when(F.col("reason").isNull(), F.lit(CLEAN))
+                           .otherwise(F.lit(QUARANTINED)))
+
+
 def validate_emission_records(records: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every raw line that fails a check, once per failed check."""
     return quarantine_rows(flag_lines(records, dimension))

@@ -59,5 +59,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    # the frame's own schema: a partitioned write of no rows leaves no file to infer from
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

@@ -175,3 +175,22 @@ def test_a_late_batch_rewrites_only_its_year(spark, scratch):
     once = latest_revisions(spark.createDataFrame(rows + late + revised, EMISSION_SCHEMA))
     ok, why = same_rows(final.collect(), once.collect())
     assert ok, why
+
+
+def test_batch_validation_writes_both_tables_in_one_split(spark, data_root, scratch):
+    from emiscope import jobs
+    from emiscope.sources.schemas import EMISSION_FIELDS
+    from emiscope.sources.tables import Tables
+    folder = f"{data_root}/odd"
+    out = f"{scratch}/validation"
+    quarantined = jobs.validate_emission_records(spark, folder, output_dir=out)
+    t = Tables(spark, folder)
+    dim = country_dimension(t.country_income(), t.gdp_by_year())
+    flagged = Q.flag_lines(t.emission_records(), dim)
+    ok, why = same_rows(quarantined.collect(), Q.quarantine_rows(flagged).collect())
+    assert ok, why
+    lines = spark.read.parquet(f"{out}/lines")
+    clean = lines.where("status = 'clean'")
+    assert clean.where("reason IS NOT NULL").count() == 0
+    ok, why = same_rows(clean.select(*EMISSION_FIELDS).collect(), Q.clean_rows(flagged).collect())
+    assert ok, why
