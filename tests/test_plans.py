@@ -78,3 +78,16 @@ def test_revision_impact_shuffles_lines_once(spark, folder):
     assert "LeftSemi" in text and "SortMergeJoin" not in text
     assert "partial_max" in text and "partial_sum" in text
 
+
+
+def test_building_the_wide_tables_starts_no_job(spark, folder):
+    from emiscope.operators.reshape import pivot_wide
+    from emiscope.plans import analyses as A
+    fact = jobs.load_fact(spark, folder)
+    totals = A.country_year_totals(fact)
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    wide = pivot_wide(totals, ["country_code"], "year", "co2", list(range(2015, 2024)))
+    changes = A.change_by_type(fact)
+    assert wide.columns[0] == "country_code" and changes.columns[:2] == ["type", "period"]
+    assert set(tracker.getJobIdsForGroup(None)) == before
