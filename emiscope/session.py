@@ -29,6 +29,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+# Target size of one task's input split and of one shuffle partition. A few
+# hundred MiB per task keeps partial aggregates and sorts within executor
+# memory while keeping task counts (and scheduling overhead) moderate.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Shuffle partitions start at the number a full shuffle of the input would
+    need at ``partition_bytes`` each (at least two waves of tasks); adaptive
+    execution then coalesces the small shuffles of aggregated figures and
+    splits skewed join partitions. Pass the result as ``extra`` to
+    :func:`build_session`, or set it on a running session.
+    """
+    full_shuffle = -(-input_bytes // partition_bytes)
+    partitions = max(2 * total_cores, full_shuffle)
+    size = str(partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 

@@ -109,3 +109,12 @@ def test_utc_year_ignores_the_session_time_zone(spark):
 def test_nan_is_not_positive_for_logs(spark):
     v = one_col(spark, [float("nan")]).select(ln_positive("x")).first()[0]
     assert v is None and not (isinstance(v, float) and math.isnan(v))
+
+
+def test_scale_settings_follow_the_input_size():
+    from emiscope.session import scale_settings
+    big = scale_settings(100 * 2**40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 * 2**20))
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
+    small = scale_settings(10 * 2**20, 64)
+    assert small["spark.sql.shuffle.partitions"] == "128"
