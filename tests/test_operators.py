@@ -1,9 +1,12 @@
 """Generic operators against hand-computed or brute-force results."""
 
+import math
 import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from emiscope.operators import (approx_quantiles, box_outliers, box_stats, exact_quantiles,
@@ -188,3 +191,39 @@ def test_sort_series_puts_nulls_last(spark):
     from emiscope.operators import sort_series
     df = spark.createDataFrame([("b", 2), (None, 1), ("a", 3)], "k string, x int")
     assert [r.k for r in sort_series(df, ["k"]).collect()] == ["a", "b", None]
+
+
+def brute_force_changes(rows, periods):
+    """T(y) - T(y-1) per group, from plain Python: null if either year has no row."""
+    totals: dict = {}
+    for g, y, v in rows:
+        seen = totals.setdefault(g, {})
+        present = v is not None and not math.isnan(v)
+        seen[y] = seen.get(y, 0.0) + (v if present else 0.0)
+    out = {}
+    for g, by_year in totals.items():
+        for p in periods:
+            if p in by_year and p - 1 in by_year:
+                out[(g, f"dif{p % 100:02d}")] = by_year[p] - by_year[p - 1]
+            else:
+                out[(g, f"dif{p % 100:02d}")] = None
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]),
+                          st.integers(min_value=2013, max_value=2024),
+                          st.one_of(st.none(), st.just(float("nan")),
+                                    st.floats(min_value=-1e6, max_value=1e6))),
+                min_size=1, max_size=40))
+def test_period_change_matches_brute_force(spark, rows):
+    periods = list(range(2016, 2024))
+    df = spark.createDataFrame(rows, "g string, year int, co2 double")
+    got = {(r.g, r.period): r.dif for r in period_change(df, ["g"], periods=periods).collect()}
+    want = brute_force_changes(rows, periods)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        if value is None:
+            assert got[key] is None, key
+        else:
+            assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-6), key
