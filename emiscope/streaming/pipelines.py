@@ -48,9 +48,11 @@ def start_fact_refresh(lines: DataFrame, dimension: DataFrame, fact_path: str,
 
     The dimension is static and broadcast; the join and the recode run inside
     the micro-batch, and the file sink records which batches it committed.
+    The table is partitioned by year like the batch fact table, so one-year
+    figures read only their year's folder.
     """
     fact = emission_fact(lines, dimension)
-    writer = (fact.writeStream.format("parquet").outputMode("append")
+    writer = (fact.writeStream.format("parquet").outputMode("append").partitionBy("year")
               .option("path", fact_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 

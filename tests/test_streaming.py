@@ -4,6 +4,7 @@ Lines, codes and numbers are made up for the test.
 """
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -84,6 +85,7 @@ def test_fact_refresh_equals_batch_fact(spark, inputs, scratch):
     got = spark.read.parquet(f"{scratch}/fact").select(*emission_fact(lines, dim).columns)
     ok, why = same_rows(got.collect(), emission_fact(lines, dim).collect())
     assert ok, why
+    assert any(name.startswith("year=") for name in os.listdir(f"{scratch}/fact"))
 
 
 def test_yearly_totals_equal_batch(spark, inputs, scratch):
