@@ -115,6 +115,15 @@ def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
     return int(top or 0)
 
 
+def _fits(df: DataFrame, keys: list[str], value: str, in_task_limit: int | None,
+          fits_in_task: bool | None) -> bool:
+    if in_task_limit is None:
+        return False
+    if fits_in_task is not None:
+        return fits_in_task
+    return largest_group(df, keys, value) <= in_task_limit
+
+
 def _in_task_quantiles(df: DataFrame, keys: list[str], value: str, probs) -> DataFrame:
     v = F.col(value)
     agg = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
@@ -124,7 +133,8 @@ def _in_task_quantiles(df: DataFrame, keys: list[str], value: str, probs) -> Dat
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
                     num_ranges: int | None = None,
-                    in_task_limit: int | None = IN_TASK_GROUP_LIMIT) -> DataFrame:
+                    in_task_limit: int | None = IN_TASK_GROUP_LIMIT,
+                    fits_in_task: bool | None = None) -> DataFrame:
     """Exact quantiles per group, interpolated linearly between order statistics.
 
     Returns (keys, n, q_0, ..., q_k) where q_i is the ``probs[i]`` quantile at
@@ -135,18 +145,19 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
     ``percentile`` aggregate does it in one pass. Otherwise, or with
     ``in_task_limit=None``, the range-partitioned method spreads every group
     over many tasks; it needs a checkpoint folder on the session. Both give
-    the same values.
+    the same values. ``fits_in_task`` passes a size check already made (for
+    example on a superset of the rows) instead of running one.
     """
-    if in_task_limit is not None and largest_group(df, keys, value) <= in_task_limit:
+    if _fits(df, keys, value, in_task_limit, fits_in_task):
         return _in_task_quantiles(df, keys, value, probs)
     return _order_statistics(_ranged_counts(df, keys, value, num_ranges), keys, probs)
 
 
 def group_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
-                 accuracy: int | None = None) -> DataFrame:
+                 accuracy: int | None = None, fits_in_task: bool | None = None) -> DataFrame:
     """Median of the non-missing values per group: exact, or a sketch with ``accuracy``."""
     if accuracy is None:
-        q = exact_quantiles(df, keys, value, probs=(0.5,))
+        q = exact_quantiles(df, keys, value, probs=(0.5,), fits_in_task=fits_in_task)
     else:
         q = approx_quantiles(df, keys, value, probs=(0.5,), accuracy=accuracy)
     return q.select(*keys, F.col("q_0").alias(alias))
@@ -184,7 +195,8 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES
 
 def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
               accuracy: int | None = None, num_ranges: int | None = None,
-              in_task_limit: int | None = IN_TASK_GROUP_LIMIT) -> DataFrame:
+              in_task_limit: int | None = IN_TASK_GROUP_LIMIT,
+              fits_in_task: bool | None = None) -> DataFrame:
     """Box-plot statistics per group.
 
     Returns (keys, n, whisker_low, q1, median, q3, whisker_high, n_outliers).
@@ -194,8 +206,7 @@ def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
     ``accuracy`` is given, which switches to sketches; ``in_task_limit``
     chooses between the two exact methods as in :func:`exact_quantiles`.
     """
-    if accuracy is None and in_task_limit is not None and (
-            largest_group(df, keys, value) <= in_task_limit):
+    if accuracy is None and _fits(df, keys, value, in_task_limit, fits_in_task):
         quart = _in_task_quantiles(df, keys, value, QUARTILES)
         pairs = value_counts(df, keys, value)
     elif accuracy is None:

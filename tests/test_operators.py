@@ -123,11 +123,13 @@ def test_exact_quantiles_do_not_depend_on_partitioning(spark):
         assert a[2:] == pytest.approx(b[2:], rel=1e-12)
 
 
-@pytest.mark.parametrize("limit", [None, 10 ** 6])
-def test_box_stats_hand_examples(spark, limit):
+@pytest.mark.parametrize("limit,fits", [(None, None), (10 ** 6, None), (10 ** 6, False),
+                                        (10 ** 6, True)])
+def test_box_stats_hand_examples(spark, limit, fits):
     rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 100]] + [("b", float(v)) for v in [0, 0, 0, 100]]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in box_stats(df, ["g"], "v", in_task_limit=limit).collect()}
+    got = {r.g: r for r in box_stats(df, ["g"], "v", in_task_limit=limit,
+                                     fits_in_task=fits).collect()}
     a, b = got["a"], got["b"]
     assert (a.q1, a.median, a.q3) == (2.25, 3.5, 4.75)
     assert (a.whisker_low, a.whisker_high, a.n_outliers, a.n) == (1.0, 5.0, 1, 6)
