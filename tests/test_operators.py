@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from emiscope.operators import (approx_quantiles, box_outliers, box_stats, exact_quantiles,
                                 natural_inner_join, period_change, pivot_wide,
