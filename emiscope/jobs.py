@@ -362,6 +362,8 @@ FIGURES = {
     "change_vs_gdp": A.change_vs_gdp,
     "aviation_split": A.aviation_split,
     "change_total": A.change_total,
+    "emission_intensity": A.emission_intensity,
+    "sector_share_by_region": A.sector_share_by_region,
 }
 
 
