@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emiscope.llm import exact_dedup, html_text, language_id, packing, sharding, token_counts
+from emiscope.llm import (decontamination, exact_dedup, html_text, language_id, packing, personal_data,
+                          repeated_passages, sharding, similarity_join, token_counts)
 from emiscope.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -52,3 +53,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack_binary(read_table(spark, data_dir, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes found elsewhere too."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: five-word shingles, similarity of 0.75 or more."""
+    return similarity_join.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item that share a passage."""
+    return decontamination.find_passages(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans told by form, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.KINDS))
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))

@@ -18,14 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from emiscope.llm.buckets import chunks
 from emiscope.llm.word_encoder import WordMemo
 
 NGRAM = 4
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
 SWITCH_PENALTY = 25.0
+MIN_SHARE = 0.5
 WRONG_SCRIPT = -50.0
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
@@ -156,6 +157,28 @@ def best_path(scores: np.ndarray, penalty: float) -> list[int]:
     return path[::-1]
 
 
+def label_text(text: str | None, languages: list[str], word_scores: dict,
+               penalty: float) -> tuple[str, float, list[dict]]:
+    """Language, its share of the words, and the spans of one text; ``word_scores`` maps lower-cased words."""
+    matches = WORD.findall(text) if text and languages else []
+    if not matches:
+        return UNKNOWN, 0.0, []
+    scores = np.array([word_scores[w] for w in map(str.lower, matches)])
+    only = one_language(scores, penalty)
+    if only is not None:
+        start, end = WORD.search(text).start(), text.rindex(matches[-1]) + len(matches[-1])
+        return languages[only], 1.0, [{"start": start, "end": end, "lang": languages[only]}]
+    path = best_path(scores, penalty)
+    spans: list[dict] = []
+    for match, k in zip(WORD.finditer(text), path):
+        if spans and spans[-1]["lang"] == languages[k]:
+            spans[-1]["end"] = match.end()
+        else:
+            spans.append({"start": match.start(), "end": match.end(), "lang": languages[k]})
+    votes = np.bincount(path, minlength=len(languages))
+    return languages[int(votes.argmax())], float(votes.max() / len(path)), spans
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Language of every document and of its spans.
 
@@ -163,55 +186,39 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     columns are ignored. Returns one row per input row: ``doc_id``;
     ``lang_pred``, the language labelling most words (ties: first by name);
     ``score``, its share of the words, 0 to 1; ``spans``, an array of (start,
-    end, lang) in characters covering the text from its first word to its
-    last. A null text, one without letters, or a model without languages gives
-    ``und``, 0 and no spans.
+    end, lang) in characters from the first word to the last. A null text, one
+    without letters, or a model without languages gives ``und``, 0 and no spans.
     """
-    span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                         T.StructField("lang", T.StringType())])
-    schema = T.StructType([
-        T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("lang_pred", T.StringType()),
-        T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(span))])
-    languages = model.languages
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
-    def spans_of(text: str, path: list[int]) -> list[dict]:
-        spans: list[dict] = []
-        for match, k in zip(WORD.finditer(text), path):
-            if spans and spans[-1]["lang"] == languages[k]:
-                spans[-1]["end"] = match.end()
-            else:
-                spans.append({"start": match.start(), "end": match.end(), "lang": languages[k]})
-        return spans
-
     def label(batches):
         memo = WordMemo(model.word_scores)
-        for batch in batches:
-            for first in range(0, batch.num_rows, DOCS_PER_BATCH):
-                part = batch.slice(first, DOCS_PER_BATCH)
-                langs, shares, spans = [], [], []
-                for text in part.column("text").to_pylist():
-                    # lower-casing can change a text's length, so words are cut first
-                    words = WORD.findall(text) if text and languages else []
-                    if not words:
-                        langs.append(UNKNOWN), shares.append(0.0), spans.append([])
-                        continue
-                    scores = np.array([memo[w] for w in map(str.lower, words)])
-                    only = one_language(scores, penalty)
-                    if only is not None:
-                        start = WORD.search(text).start()
-                        end = text.rindex(words[-1]) + len(words[-1])
-                        langs.append(languages[only]), shares.append(1.0)
-                        spans.append([{"start": start, "end": end, "lang": languages[only]}])
-                        continue
-                    path = best_path(scores, penalty)
-                    votes = np.bincount(path, minlength=len(languages))
-                    langs.append(languages[int(votes.argmax())])
-                    shares.append(float(votes.max() / len(path)))
-                    spans.append(spans_of(text, path))
-                memo.trim()
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64()),
-                     pa.array(spans, span_type)], names=["doc_id", "lang_pred", "score", "spans"])
-
-    return docs.select("doc_id", "text").mapInArrow(label, schema)
+        for part in chunks(batches, DOCS_PER_BATCH):
+            found = [label_text(t, model.languages, memo, penalty) for t in part.column("text").to_pylist()]
+            memo.trim()
+            langs, shares, spans = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64()),
+                 pa.array(spans, span_type)], names=["doc_id", "lang_pred", "score", "spans"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        label, f"doc_id {kind}, lang_pred string, score double, "
+               "spans array<struct<start: int, end: int, lang: string>>")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MIN_SHARE,
+                    penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The documents with a main language, all columns kept.
+
+    A document goes if it has no language (null text, no letters) or if no
+    language labels at least ``min_share`` of its words.
+    """
+    def keep(batches):
+        memo = WordMemo(model.word_scores)
+        for part in chunks(batches, DOCS_PER_BATCH):
+            found = [label_text(t, model.languages, memo, penalty) for t in part.column("text").to_pylist()]
+            memo.trim()
+            yield part.filter(pa.array([lang != UNKNOWN and share >= min_share for lang, share, _ in found]))
+
+    return docs.mapInArrow(keep, docs.schema)

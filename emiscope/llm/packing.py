@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emiscope.llm.word_encoder import BARE_WORD, ODD_SEPARATORS, WordMemo, load_tokenizer, tokenizer_path
+from emiscope.llm.word_encoder import (BARE_WORD, ODD_SEPARATORS, PLAIN_WORD, WordMemo, load_tokenizer,
+                                       tokenizer_path)
 
 TOKENIZER = "word_bpe_49k.json"
 MAX_LENGTH = 2048
@@ -49,7 +50,17 @@ def _encoder(path: str):
     def whole(text: str) -> bytes:
         return _packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    words = WordMemo(whole)
+    # letters need no splitting or clean-up but lower case: they go straight to the merges
+    letters = WordMemo(lambda word: _packed_ids(t.id for t in tokenizer.model.tokenize(word)))
+    marks = WordMemo(whole)
+
+    def by_parts(word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return whole(word)
+        return letters[plain[2].lower()] + (marks[plain[3]] if plain[3] else b"")
+
+    words = WordMemo(by_parts)
 
     def encode(text: str) -> bytes:
         if ODD_SEPARATORS.search(text):
@@ -57,7 +68,8 @@ def _encoder(path: str):
         else:
             split = text.split()
         ids = b"".join(map(words.__getitem__, split))
-        words.trim()
+        for memo in (words, letters, marks):
+            memo.trim()
         return ids
 
     return encode

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from emiscope.llm.word_encoder import SPACED_WORD, WordMemo, load_tokenizer, tokenizer_path
+from emiscope.llm.word_encoder import PLAIN_WORD, SPACED_WORD, WordMemo, load_tokenizer, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
 DOCS_PER_BATCH = 256
@@ -71,9 +71,22 @@ def _tables(path: str):
     """Per worker: token count of each distinct word, and of each prefix of the words that get cut."""
     tokenizer = load_tokenizer(path)
 
-    def size(word: str) -> int:
+    def whole(word: str) -> int:
         return len(tokenizer.encode(word, add_special_tokens=False))
 
+    # in the byte-level vocabulary a space before a word is written as this letter
+    letters = WordMemo(lambda word: len(tokenizer.model.tokenize(word.replace(" ", "\u0120"))))
+    marks = WordMemo(whole)
+
+    def size(word: str) -> int:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return whole(word)
+        space, core, mark = plain.groups()
+        letters.trim()
+        lead = marks[space] if space.strip(" ") else 0
+        return lead + letters[core if lead else space + core] + (marks[mark] if mark else 0)
+
     def prefixes(word: str) -> list[int]:
         cut = [word[:j] for j in range(1, len(word) + 1)]
         return [0, *map(len, tokenizer.encode_batch(cut, add_special_tokens=False))]

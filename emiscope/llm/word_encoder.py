@@ -19,8 +19,12 @@ SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BARE_WORD = re.compile(f"[^{SPACE}]+")
 ODD_SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# A plain word: its letters and the punctuation after them are tokenized apart,
+# so each is worked out once for all the words made of them.
+PLAIN_WORD = re.compile(r"(\s?)([A-Za-z]+)([!-/:-@\[-`{-~]*)", re.ASCII)
+
 # Words kept per worker; the memory is released and refilled beyond it.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
