@@ -10,9 +10,7 @@ every change of language, labels the spans of a mixed text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emiscope.llm.buckets import chunks
-from emiscope.llm.word_encoder import WordMemo
 
 NGRAM = 4
-BUCKETS = 1 << 15
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
+SPREAD = np.uint32(0x9E3779B1)
 SMOOTHING = 0.5
 SWITCH_PENALTY = 25.0
 MIN_SHARE = 0.5
@@ -33,6 +32,8 @@ UNKNOWN = "und"
 DOCS_PER_BATCH = 256
 
 WORD = re.compile(r"[^\W\d_]+")
+SEPARATORS = re.compile(r"[\W\d_]+")
+BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 
 # First code points of the letter ranges of the world's larger scripts.
 SCRIPT_STARTS = [
@@ -49,7 +50,7 @@ SCRIPT_STARTS = [
     (0xFB07, "Other"), (0x20000, "Han"),
 ]
 _STARTS = np.array([start for start, _ in SCRIPT_STARTS])
-SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
+SCRIPTS = list(dict.fromkeys(name for _, name in SCRIPT_STARTS))
 _SCRIPT_AT = [SCRIPTS.index(name) for _, name in SCRIPT_STARTS]
 
 
@@ -58,22 +59,45 @@ def script_of(word: str) -> int:
     return _SCRIPT_AT[int(np.searchsorted(_STARTS, ord(word[0]), side="right")) - 1]
 
 
-def ngram_buckets(word: str) -> list[int]:
-    """Table places of the byte n-grams of a lower-cased word between two marks."""
-    data = b"_" + word.encode() + b"_"
-    return [crc32(data[i:i + NGRAM]) % BUCKETS for i in range(max(1, len(data) - NGRAM + 1))]
+def marked_words(text: str) -> np.ndarray:
+    """The text's words in lower case as bytes, each between double underscores; empty without words."""
+    marked = f"_{SEPARATORS.sub('_', text)}_".replace("_", "__").replace("____", "__").lower().encode()
+    return np.frombuffer(marked if len(marked) > 2 else b"", np.uint8)
+
+
+def ngram_places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table places of the n-grams within words, and where each word's n-grams begin among them."""
+    mark = marked == ord("_")
+    code = np.zeros(len(marked) - NGRAM + 1, np.uint32)
+    for k in range(NGRAM):
+        code += marked[k:k + len(code)].astype(np.uint32) << np.uint32(8 * k)
+    inside = ~(mark[1:len(code) + 1] & mark[2:len(code) + 2])
+    begins = inside & mark[:len(code)] & mark[1:len(code) + 1]
+    return ((code * SPREAD) >> np.uint32(32 - BUCKET_BITS))[inside], np.flatnonzero(begins[inside])
+
+
+def scripts_of(text: str, words: int) -> np.ndarray:
+    """Script of each of the text's words."""
+    if not BEYOND_LATIN.search(text):
+        return np.zeros(words, np.int64)
+    return np.array([script_of(w) for w in WORD.findall(text)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``scores``: a row per n-gram bucket, then one per script; a column per language."""
+    """A column per language: scores of the n-gram places, and 0 or a penalty for each script."""
 
     languages: list[str]
-    scores: np.ndarray
+    ngrams: np.ndarray
+    scripts: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-likelihood of the word in each language, far lower where its script is not used."""
-        return self.scores[ngram_buckets(word)].sum(axis=0) + self.scores[BUCKETS + script_of(word)]
+    def word_scores(self, text: str | None) -> np.ndarray:
+        """Log-likelihood of each word in each language, far lower where its script is not used."""
+        marked = marked_words(text or "")
+        if not len(marked) or not self.languages:
+            return np.empty((0, len(self.languages)), np.float32)
+        places, begins = ngram_places(marked)
+        return np.add.reduceat(self.ngrams[places], begins, axis=0) + self.scripts[scripts_of(text, len(begins))]
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -84,25 +108,17 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     BUCKETS + len(SCRIPTS) numbers per language whatever the input size.
     """
     def count(batches):
-        words: dict[str, Counter] = {}
         totals: dict[str, np.ndarray] = {}
-
-        def settle():
-            for lang, seen in words.items():
+        for part in chunks(batches, DOCS_PER_BATCH):
+            seen: dict[str, list[np.ndarray]] = {}
+            for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
+                marked = marked_words(text)
+                if len(marked):
+                    places, begins = ngram_places(marked)
+                    seen.setdefault(lang, []).extend((places, BUCKETS + scripts_of(text, len(begins))))
+            for lang, found in seen.items():
                 total = totals.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS), np.int64))
-                for word, n in seen.items():
-                    for bucket in ngram_buckets(word):
-                        total[bucket] += n
-                    total[BUCKETS + script_of(word)] += n
-            words.clear()
-
-        for batch in batches:
-            texts, langs = batch.column("text"), batch.column("lang")
-            for i in range(batch.num_rows):
-                words.setdefault(langs[i].as_py(), Counter()).update(WORD.findall(texts[i].as_py().lower()))
-                if i % DOCS_PER_BATCH == DOCS_PER_BATCH - 1:
-                    settle()
-            settle()
+                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(total))
         for lang, total in totals.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -124,7 +140,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     written = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
     # a script no language is written in excludes none of them
     barred = np.where(written | ~written.any(axis=1, keepdims=True), 0.0, WRONG_SCRIPT)
-    return LanguageModel(languages, np.vstack([scores, barred]).astype(np.float32))
+    return LanguageModel(languages, scores.astype(np.float32), barred.astype(np.float32))
 
 
 def one_language(scores: np.ndarray, penalty: float) -> int | None:
@@ -157,16 +173,15 @@ def best_path(scores: np.ndarray, penalty: float) -> list[int]:
     return path[::-1]
 
 
-def label_text(text: str | None, languages: list[str], word_scores: dict,
-               penalty: float) -> tuple[str, float, list[dict]]:
-    """Language, its share of the words, and the spans of one text; ``word_scores`` maps lower-cased words."""
-    matches = WORD.findall(text) if text and languages else []
-    if not matches:
+def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, list[dict]]:
+    """Language, its share of the words, and the spans of one text."""
+    languages, scores = model.languages, model.word_scores(text)
+    if not len(scores):
         return UNKNOWN, 0.0, []
-    scores = np.array([word_scores[w] for w in map(str.lower, matches)])
     only = one_language(scores, penalty)
     if only is not None:
-        start, end = WORD.search(text).start(), text.rindex(matches[-1]) + len(matches[-1])
+        # the last word ends where the text read from behind has its first letter
+        start, end = WORD.search(text).start(), len(text) - WORD.search(text[::-1]).start()
         return languages[only], 1.0, [{"start": start, "end": end, "lang": languages[only]}]
     path = best_path(scores, penalty)
     spans: list[dict] = []
@@ -192,10 +207,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
     def label(batches):
-        memo = WordMemo(model.word_scores)
         for part in chunks(batches, DOCS_PER_BATCH):
-            found = [label_text(t, model.languages, memo, penalty) for t in part.column("text").to_pylist()]
-            memo.trim()
+            found = [label_text(t, model, penalty) for t in part.column("text").to_pylist()]
             langs, shares, spans = zip(*found)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(shares, pa.float64()),
@@ -215,10 +228,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MI
     language labels at least ``min_share`` of its words.
     """
     def keep(batches):
-        memo = WordMemo(model.word_scores)
         for part in chunks(batches, DOCS_PER_BATCH):
-            found = [label_text(t, model.languages, memo, penalty) for t in part.column("text").to_pylist()]
-            memo.trim()
+            found = [label_text(t, model, penalty) for t in part.column("text").to_pylist()]
             yield part.filter(pa.array([lang != UNKNOWN and share >= min_share for lang, share, _ in found]))
 
     return docs.mapInArrow(keep, docs.schema)
