@@ -30,7 +30,7 @@ from emiscope.sources.tables import write_table
 
 WORDS = 5
 PERCENT = 75
-SHINGLES_PER_SEND = 1_500_000
+SHINGLES_PER_SEND = 1_000_000
 # Shingles a search task holds at most; larger clusters are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 # The most frequent shingles known to every task. They only order the lists:
@@ -64,13 +64,14 @@ def required(n, percent: int):
 
 COUNTED = {"code": np.uint32, "row": np.int64, "many": np.int32, "own_row": np.int64, "own_balance": np.int64,
            "own_size": np.int32}
+SUMS = {"row": np.int64, "balance": np.int64, "size": np.int32, "frequent": np.bool_}
 
 
 def _count_repeated(texts: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """Rows (row, balance, size, frequent).
 
-    The balances of a document add up to its shingles found in other documents
-    less the number required for a partner. Rows with ``frequent`` name a
+    The balance of a document is the number of its shingles found in other
+    documents less the number required for a partner. Rows with ``frequent`` name a
     shingle instead: its place in ``row`` and its documents in ``balance``.
     """
     def send(rows: list[int], sets: list[np.ndarray]):
@@ -125,16 +126,29 @@ def _count_repeated(texts: DataFrame, words: int, percent: int, buckets: int) ->
         rows, found = np.unique(got["row"][lone], return_counts=True)
         often = held >= FREQUENT_FROM
         place = codes[often].astype(np.int64) * buckets + bucket
+        found = {"row": np.concatenate([rows, got["own_row"], place]),
+                 "balance": np.concatenate([found, got["own_balance"], held[often]]).astype(np.int64),
+                 "size": np.concatenate([np.zeros(len(rows)), got["own_size"], np.zeros(len(place))]).astype(np.int32),
+                 "frequent": np.arange(len(rows) + len(got["own_row"]) + len(place)) >= len(rows) + len(got["own_row"])}
+        yield deal((found["row"].view(np.uint64) % np.uint64(buckets)).astype(np.int32), found)
+
+    def add_up(batches):
+        got = gather(batches, SUMS)
+        often = got.pop("frequent")
+        rows, own = np.unique(got["row"][~often], return_inverse=True)
+        sizes = np.zeros(len(rows), np.int32)
+        np.maximum.at(sizes, own, got["size"][~often])
+        balance = np.bincount(own, got["balance"][~often], len(rows)).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([rows, got["own_row"], place])),
-             pa.array(np.concatenate([found, got["own_balance"], held[often]]).astype(np.int64)),
-             pa.array(np.concatenate([np.zeros(len(rows), np.int32), got["own_size"],
-                                      np.zeros(len(place), np.int32)])),
-             pa.array(np.arange(len(rows) + len(got["own_row"]) + len(place)) >= len(rows) + len(got["own_row"]))],
+            [pa.array(np.concatenate([rows, got["row"][often]])),
+             pa.array(np.concatenate([balance, got["balance"][often]])),
+             pa.array(np.concatenate([sizes, np.zeros(often.sum(), np.int32)])),
+             pa.array(np.arange(len(rows) + often.sum()) >= len(rows))],
             names=["row", "balance", "size", "frequent"])
 
-    packed = texts.mapInArrow(read, packed_schema(COUNTED))
-    return exchange(packed, buckets).mapInArrow(count, "row long, balance long, size int, frequent boolean")
+    packed = exchange(texts.mapInArrow(read, packed_schema(COUNTED)), buckets)
+    sums = exchange(packed.mapInArrow(count, packed_schema(SUMS)), buckets)
+    return sums.mapInArrow(add_up, "row long, balance long, size int, frequent boolean")
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -274,8 +288,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     counted = write_table(_count_repeated(texts.select("row", "text"), words, percent, buckets),
                           fresh_output_dir(spark, "shingle_counts"))
-    sizes = (counted.where("NOT frequent").groupBy("row")
-             .agg(F.max("size").cast("long").alias("n_shingles"), F.sum("balance").alias("balance")))
+    sizes = counted.where("NOT frequent").select("row", F.col("size").cast("long").alias("n_shingles"), "balance")
     hopeful = sizes.where("balance >= 0 AND n_shingles > 0").select("row")
     sets = write_table(_shingle_sets(texts.join(hopeful, "row", "left_semi"), words),
                        fresh_output_dir(spark, "shingle_sets"))
