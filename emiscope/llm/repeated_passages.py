@@ -201,7 +201,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int =
                        fresh_output_dir(spark, "passage_runs"))
     ranges = F.collect_list(F.struct("first", "last"))
     still_open = runs.where("NOT repeated").groupBy("row").agg(ranges.alias("open"))
-    edges = _sort_suffixes(texts.join(still_open, "row").select("row", "text", "open"), window, buckets)
+    # all columns of texts, so that both joins share one exchange of the texts
+    edges = _sort_suffixes(texts.join(still_open, "row").select(*texts.columns, "open"), window, buckets)
     repeated = (runs.where("repeated").unionByName(edges)
                 .groupBy("row").agg(ranges.alias("repeated")))
 
