@@ -60,11 +60,12 @@ def clean_header_name(raw: str) -> str:
 
 
 def clean_header_names(raw_names: list[str]) -> list[str]:
-    """Clean a whole header; repeated names get suffixes _2, _3 in column order."""
-    seen: dict[str, int] = {}
-    out = []
-    for raw in raw_names:
-        name = clean_header_name(raw)
-        seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+    """Clean a whole header; repeated names get the next free suffix _2, _3 in column order."""
+    out: list[str] = []
+    for name in map(clean_header_name, raw_names):
+        free, k = name, 1
+        while free in out:
+            k += 1
+            free = f"{name}_{k}"
+        out.append(free)
     return out

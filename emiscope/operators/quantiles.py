@@ -41,8 +41,8 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("w")))
 
 
-def _ranged_counts(df: DataFrame, keys: list[str], value: str,
-                   num_ranges: int | None) -> DataFrame:
+def ranged_counts(df: DataFrame, keys: list[str], value: str,
+                  num_ranges: int | None = None) -> DataFrame:
     """Value counts range-partitioned by (keys, v), tagged with their range.
 
     The result is checkpointed so that every later use sees the same ranges;
@@ -70,14 +70,14 @@ def _order_statistics(ranged: DataFrame, keys: list[str], probs) -> DataFrame:
         "offset", F.coalesce(F.sum("range_w").over(before), F.lit(0)))
     sizes = range_totals.groupBy(*keys).agg(F.sum("range_w").alias("n"))
 
-    prob_rows = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
+    prob_rows = F.array(*[F.struct(F.lit(i).alias("__qi"), F.lit(float(p)).alias("__prob"))
                           for i, p in enumerate(probs)])
     targets = (sizes.select(*keys, "n", F.inline(prob_rows))
-                    .withColumn("h", F.lit(1.0) + F.col("p") * (F.col("n") - 1))
-                    .withColumn("k_lo", F.floor("h").cast("long"))
-                    .withColumn("k_hi", F.ceil("h").cast("long"))
-                    .withColumn("frac", F.col("h") - F.col("k_lo")))
-    wanted = targets.select(*keys, "qi", F.explode(F.array("k_lo", "k_hi")).alias("k")).distinct()
+                    .withColumn("__at", F.lit(1.0) + F.col("__prob") * (F.col("n") - 1))
+                    .withColumn("k_lo", F.floor("__at").cast("long"))
+                    .withColumn("k_hi", F.ceil("__at").cast("long"))
+                    .withColumn("__frac", F.col("__at") - F.col("k_lo")))
+    wanted = targets.select(*keys, "__qi", F.explode(F.array("k_lo", "k_hi")).alias("__rank")).distinct()
 
     inside = (Window.partitionBy("range_id", *keys).orderBy("v")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -90,74 +90,38 @@ def _order_statistics(ranged: DataFrame, keys: list[str], probs) -> DataFrame:
                       .withColumn("cum_begin", F.col("cum_end") - F.col("w")))
     hits = _join_on_keys(located.select(*keys, "v", "cum_begin", "cum_end"),
                          F.broadcast(wanted) if small else wanted, keys)
-    hits = hits.where((F.col("k") > F.col("cum_begin")) & (F.col("k") <= F.col("cum_end")))
-    picked = hits.select(*keys, "qi", "k", "v")
-
-    lo = picked.select(*keys, "qi", F.col("k").alias("k_lo"), F.col("v").alias("v_lo"))
-    hi = picked.select(*keys, "qi", F.col("k").alias("k_hi"), F.col("v").alias("v_hi"))
-    q = _join_on_keys(targets, lo, [*keys, "qi", "k_lo"])
-    q = _join_on_keys(q, hi, [*keys, "qi", "k_hi"])
-    q = q.withColumn("q", F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo")))
-    wide = q.groupBy(*keys, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
+    hits = hits.where((F.col("__rank") > F.col("cum_begin")) & (F.col("__rank") <= F.col("cum_end")))
+    picked = hits.select(*keys, "__qi", "__rank", "v")
+
+    lo = picked.select(*keys, "__qi", F.col("__rank").alias("k_lo"), F.col("v").alias("v_lo"))
+    hi = picked.select(*keys, "__qi", F.col("__rank").alias("k_hi"), F.col("v").alias("v_hi"))
+    q = _join_on_keys(targets, lo, [*keys, "__qi", "k_lo"])
+    q = _join_on_keys(q, hi, [*keys, "__qi", "k_hi"])
+    # equal neighbours give their own value, also where a difference of infinities is undefined
+    between = F.col("v_lo") + F.col("__frac") * (F.col("v_hi") - F.col("v_lo"))
+    q = q.withColumn("q", F.when(F.col("v_lo") == F.col("v_hi"), F.col("v_lo")).otherwise(between))
+    wide = q.groupBy(*keys, "n").pivot("__qi", list(range(len(probs)))).agg(F.first("q"))
     return wide.select(*keys, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
 
 
-# Largest group, in values, whose exact quantiles one task computes in memory.
-IN_TASK_GROUP_LIMIT = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
-    """Number of non-missing values in the largest group (one small aggregate job)."""
-    v = F.col(value)
-    sizes = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("__n")))
-    top = sizes.agg(F.max("__n")).first()[0]
-    return int(top or 0)
-
-
-def _fits(df: DataFrame, keys: list[str], value: str, in_task_limit: int | None,
-          fits_in_task: bool | None) -> bool:
-    if in_task_limit is None:
-        return False
-    if fits_in_task is not None:
-        return fits_in_task
-    return largest_group(df, keys, value) <= in_task_limit
-
-
-def _in_task_quantiles(df: DataFrame, keys: list[str], value: str, probs) -> DataFrame:
-    v = F.col(value)
-    agg = (df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n"), F.percentile(v, list(probs)).alias("__qs")))
-    return agg.select(*keys, "n", *[F.col("__qs")[i].alias(f"q_{i}") for i in range(len(probs))])
-
-
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
-                    num_ranges: int | None = None,
-                    in_task_limit: int | None = IN_TASK_GROUP_LIMIT,
-                    fits_in_task: bool | None = None) -> DataFrame:
+                    num_ranges: int | None = None) -> DataFrame:
     """Exact quantiles per group, interpolated linearly between order statistics.
 
     Returns (keys, n, q_0, ..., q_k) where q_i is the ``probs[i]`` quantile at
     position 1 + p (n - 1) (Hyndman and Fan type 7) of the group's non-null,
-    non-NaN values. Groups without values have no row.
-
-    When every group holds at most ``in_task_limit`` values, Spark's exact
-    ``percentile`` aggregate does it in one pass. Otherwise, or with
-    ``in_task_limit=None``, the range-partitioned method spreads every group
-    over many tasks; it needs a checkpoint folder on the session. Both give
-    the same values. ``fits_in_task`` passes a size check already made (for
-    example on a superset of the rows) instead of running one.
+    non-NaN values. Groups without values have no row. Groups of any size go
+    the same way: their values are spread over many tasks by range, which
+    needs a checkpoint folder on the session.
     """
-    if _fits(df, keys, value, in_task_limit, fits_in_task):
-        return _in_task_quantiles(df, keys, value, probs)
-    return _order_statistics(_ranged_counts(df, keys, value, num_ranges), keys, probs)
+    return _order_statistics(ranged_counts(df, keys, value, num_ranges), keys, probs)
 
 
 def group_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
-                 accuracy: int | None = None, fits_in_task: bool | None = None) -> DataFrame:
+                 accuracy: int | None = None) -> DataFrame:
     """Median of the non-missing values per group: exact, or a sketch with ``accuracy``."""
     if accuracy is None:
-        q = exact_quantiles(df, keys, value, probs=(0.5,), fits_in_task=fits_in_task)
+        q = exact_quantiles(df, keys, value, probs=(0.5,))
     else:
         q = approx_quantiles(df, keys, value, probs=(0.5,), accuracy=accuracy)
     return q.select(*keys, F.col("q_0").alias(alias))
@@ -194,28 +158,42 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES
 
 
 def box_stats(df: DataFrame, keys: list[str], value: str, whisker: float = 1.5,
-              accuracy: int | None = None, num_ranges: int | None = None,
-              in_task_limit: int | None = IN_TASK_GROUP_LIMIT,
-              fits_in_task: bool | None = None) -> DataFrame:
+              accuracy: int | None = None, num_ranges: int | None = None) -> DataFrame:
     """Box-plot statistics per group.
 
     Returns (keys, n, whisker_low, q1, median, q3, whisker_high, n_outliers).
     Fences are q1 - whisker * IQR and q3 + whisker * IQR; a value on a fence is
     inside. whisker_low is least(q1, smallest inside value) and whisker_high
     greatest(q3, largest inside value). Quartiles are exact unless
-    ``accuracy`` is given, which switches to sketches; ``in_task_limit``
-    chooses between the two exact methods as in :func:`exact_quantiles`.
+    ``accuracy`` is given, which switches to sketches.
     """
-    if accuracy is None and _fits(df, keys, value, in_task_limit, fits_in_task):
-        quart = _in_task_quantiles(df, keys, value, QUARTILES)
-        pairs = value_counts(df, keys, value)
-    elif accuracy is None:
-        ranged = _ranged_counts(df, keys, value, num_ranges)
-        quart = _order_statistics(ranged, keys, QUARTILES)
-        pairs = ranged.select(*keys, "v", "w")
-    else:
-        quart = approx_quantiles(df, keys, value, QUARTILES, accuracy)
-        pairs = value_counts(df, keys, value)
+    if accuracy is None:
+        return box_stats_of_counts(ranged_counts(df, keys, value, num_ranges), keys, whisker)
+    quart = approx_quantiles(df, keys, value, QUARTILES, accuracy)
+    return _box(value_counts(df, keys, value), quart, keys, whisker)
+
+
+def median_of_counts(ranged: DataFrame, keys: list[str], alias: str = "median") -> DataFrame:
+    """Exact median per group of stored :func:`ranged_counts`."""
+    return _order_statistics(ranged, keys, (0.5,)).select(*keys, F.col("q_0").alias(alias))
+
+
+def box_stats_of_counts(ranged: DataFrame, keys: list[str], whisker: float = 1.5) -> DataFrame:
+    """:func:`box_stats` from stored :func:`ranged_counts`, without reading the rows again.
+
+    The values may have been changed by a function that keeps their order.
+    """
+    return _box(ranged.select(*keys, "v", "w"), _order_statistics(ranged, keys, QUARTILES), keys, whisker)
+
+
+def quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact (keys, q1, q3), all that fences need."""
+    return exact_quantiles(df, keys, value, (0.25, 0.75)).select(
+        *keys, F.col("q_0").alias("q1"), F.col("q_1").alias("q3"))
+
+
+def _box(pairs: DataFrame, quart: DataFrame, keys: list[str], whisker: float) -> DataFrame:
+    """Box statistics from value counts (keys, v, w) and quartiles (keys, n, q_0, q_1, q_2)."""
     quart = (quart.withColumnRenamed("q_0", "q1").withColumnRenamed("q_1", "median")
                   .withColumnRenamed("q_2", "q3"))
     # one row per group: fetched once and broadcast, so the values are not
@@ -251,7 +229,7 @@ def box_outliers(df: DataFrame, keys: list[str], value: str, whisker: float = 1.
     Rows whose value is null or NaN are kept with a null flag. ``stats`` may
     pass precomputed ``box_stats`` (it must hold q1 and q3 per group).
     """
-    st = stats if stats is not None else box_stats(df, keys, value, whisker)
+    st = stats if stats is not None else quartiles(df, keys, value)
     iqr = F.col("q3") - F.col("q1")
     fences = st.select(*keys, (F.col("q1") - F.lit(whisker) * iqr).alias("__lo"),
                        (F.col("q3") + F.lit(whisker) * iqr).alias("__hi"))

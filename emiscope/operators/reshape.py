@@ -16,18 +16,15 @@ def period_label(year: int, prefix: str = "dif") -> str:
 
 
 def pivot_wide(df: DataFrame, ids: list[str], column: str, value: str, values: list,
-               names: list[str] | None = None, strict: bool = False) -> DataFrame:
+               names: list[str] | None = None) -> DataFrame:
     """One row per ``ids`` and one column per listed ``values`` of ``column``.
 
-    An absent cell is null. Each cell must hold at most one row; with
-    ``strict`` a duplicate cell raises an error, otherwise the first is kept.
+    An absent cell is null. A cell with more than one row raises an error.
     The value list is always passed, so building the plan starts no job.
     """
-    cell = F.first(value)
-    if strict:
-        cell = F.when(F.count(F.lit(1)) > 1,
-                      F.raise_error(F.lit("pivot_wide: more than one row in a cell"))
-                      ).otherwise(F.first(value)).cast(df.schema[value].dataType)
+    cell = F.when(F.count(F.lit(1)) > 1,
+                  F.raise_error(F.lit("pivot_wide: more than one row in a cell"))
+                  ).otherwise(F.first(value)).cast(df.schema[value].dataType)
     wide = df.groupBy(*ids).pivot(column, list(values)).agg(cell)
     if names:
         wide = wide.select(*ids, *[F.col(f"`{v}`").alias(n) for v, n in zip(values, names)])

@@ -17,8 +17,9 @@ from emiscope.functions.numeric import in_billions, ln_positive, positive
 from emiscope.functions.sums import partial_sum, safe_sum
 from emiscope.functions.text import wrap_words
 from emiscope.operators.aggregate import global_sum, positions, top_n_with_ties
-from emiscope.operators.quantiles import (IN_TASK_GROUP_LIMIT, approx_quantiles, box_outliers,
-                                          box_stats, group_median, largest_group)
+from emiscope.operators.quantiles import (approx_quantiles, box_outliers, box_stats,
+                                          box_stats_of_counts, group_median, median_of_counts,
+                                          ranged_counts)
 from emiscope.operators.reshape import period_change, period_totals_wide, previous_period_diff
 
 FIGURE_YEAR = 2022
@@ -179,13 +180,14 @@ def distribution_by_region(fact: DataFrame, year: int = FIGURE_YEAR,
     included; the statistics use logs of positive values only.
     """
     rows = _year(fact, year)
-    # One size check for both: the positive rows are a subset of all rows.
-    fits = None if accuracy is not None else (
-        largest_group(rows, ["region"], "co2") <= IN_TASK_GROUP_LIMIT)
-    stats = box_stats(rows.where(positive("co2")).withColumn("log_co2", F.log("co2")),
-                      ["region"], "log_co2", accuracy=accuracy, fits_in_task=fits)
-    medians = group_median(rows, ["region"], "co2", alias="__raw_median", accuracy=accuracy,
-                           fits_in_task=fits)
+    if accuracy is None:
+        # one pass over the rows: logs keep the order of the counted values
+        counts = ranged_counts(rows, ["region"], "co2")
+        medians = median_of_counts(counts, ["region"], "__raw_median")
+        stats = box_stats_of_counts(counts.where(positive("v")).withColumn("v", F.log("v")), ["region"])
+    else:
+        medians = group_median(rows, ["region"], "co2", "__raw_median", accuracy)
+        stats = box_stats(_positive_logs(fact, year), ["region"], "log_co2", accuracy=accuracy)
     joined = stats.join(medians, "region", "left")
     ordered = positions(joined, [F.col("__raw_median").asc_nulls_last(), F.col("region").asc()],
                         "region_order")

@@ -24,6 +24,8 @@ LINE_IDENTITY = ("source_id", "iso3_country", "original_inventory_sector", "gas"
 # Partition column of the current-lines table: the UTC year of start_time.
 # start_time is part of the identity, so every version of a line is in one year.
 LINE_YEAR = "line_year"
+# Folder value of lines without a start_time, as partitioned writes name it.
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def latest_revisions(lines: DataFrame, identity=LINE_IDENTITY,
@@ -36,9 +38,10 @@ def latest_revisions(lines: DataFrame, identity=LINE_IDENTITY,
     the same one wins in every run and in every order of arrival.
     """
     fields = list(lines.columns)
-    ordered = [version, *[c for c in fields if c != version]]
+    # identity columns come from the grouping: filters on them reach the scan
+    ordered = [version, *[c for c in fields if c != version and c not in identity]]
     newest = lines.groupBy(*identity).agg(F.max(F.struct(*ordered)).alias("__row"))
-    return newest.select(*[F.col(f"__row.`{c}`").alias(c) for c in fields])
+    return newest.select(*[c if c in identity else F.col(f"__row.`{c}`").alias(c) for c in fields])
 
 
 def revision_impact(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTITY,
@@ -109,7 +112,7 @@ def upsert_current_lines(incoming: DataFrame, table: str, identity=LINE_IDENTITY
     cols = list(EMISSION_FIELDS)
     tagged = incoming.select(*cols).withColumn(LINE_YEAR, utc_year("start_time"))
     # One small row per calendar year the batch touches.
-    touched = {str(y) for (y,) in tagged.select(LINE_YEAR).distinct().collect()}
+    touched = {NO_YEAR if y is None else str(y) for (y,) in tagged.select(LINE_YEAR).distinct().collect()}
     current = versions.read_latest_partitions(spark, table, LINE_YEAR, touched)
     both = tagged if current is None else current.select(*tagged.columns).unionByName(tagged)
     merged = latest_revisions(both, identity, version)

@@ -1,7 +1,7 @@
 """Readers for the delivered inputs: Parquet tables, CSV deliveries, GeoJSON."""
 
 from emiscope.sources.csv_files import (list_files, read_csv_skip_preamble, read_emission_files,
-                                        read_metadata_csv)
+                                        read_gdp_csv, read_metadata_csv)
 from emiscope.sources.geojson import read_boundary_features
 from emiscope.sources.schemas import (BOUNDARY_FIELDS, COUNTRY_INCOME_FIELDS, DELIVERY_SUFFIX,
                                       EMISSION_FIELDS, EMISSION_SCHEMA, QUARANTINE_SCHEMA)
@@ -10,6 +10,6 @@ from emiscope.sources.tables import Tables, read_table, table_path, write_table
 __all__ = [
     "BOUNDARY_FIELDS", "COUNTRY_INCOME_FIELDS", "DELIVERY_SUFFIX", "EMISSION_FIELDS",
     "EMISSION_SCHEMA", "QUARANTINE_SCHEMA", "Tables", "list_files", "read_boundary_features",
-    "read_csv_skip_preamble", "read_emission_files", "read_metadata_csv", "read_table",
-    "table_path", "write_table",
+    "read_csv_skip_preamble", "read_emission_files", "read_gdp_csv", "read_metadata_csv",
+    "read_table", "table_path", "write_table",
 ]

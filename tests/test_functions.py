@@ -118,3 +118,8 @@ def test_scale_settings_follow_the_input_size():
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
     small = scale_settings(10 * 2**20, 64)
     assert small["spark.sql.shuffle.partitions"] == "128"
+
+
+def test_repeated_headers_get_free_suffixes():
+    from emiscope.functions.text import clean_header_names
+    assert clean_header_names(["a", "a_2", "a", "a"]) == ["a", "a_2", "a_3", "a_4"]

@@ -50,11 +50,11 @@ def test_period_change_without_keys(spark):
     assert [(r.period, r.dif) for r in rows] == [("dif16", 5.0)]
 
 
-def test_strict_pivot_rejects_a_duplicate_cell(spark):
+def test_pivot_rejects_a_duplicate_cell(spark):
     df = spark.createDataFrame([("a", 2015, 1.0), ("a", 2015, 2.0)], "k string, year int, v double")
     with pytest.raises(Exception):
-        pivot_wide(df, ["k"], "year", "v", [2015], strict=True).collect()
-    ok = pivot_wide(df.limit(1), ["k"], "year", "v", [2015, 2016], ["y15", "y16"], strict=True)
+        pivot_wide(df, ["k"], "year", "v", [2015]).collect()
+    ok = pivot_wide(df.limit(1), ["k"], "year", "v", [2015, 2016], ["y15", "y16"])
     assert ok.collect()[0].asDict() == {"k": "a", "y15": 1.0, "y16": None}
 
 
@@ -98,8 +98,7 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
     for limit in (None, 10 ** 6):
-        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, num_ranges=16,
-                                               in_task_limit=limit).collect()}
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, num_ranges=16).collect()}
         for g in ("hot", "mid", "one", "two"):
             vals = [v for k, v in rows if k == g and v is not None and v == v]
             assert got[g].n == len(vals)
@@ -111,10 +110,8 @@ def test_exact_quantiles_do_not_depend_on_partitioning(spark):
     rng = random.Random(3)
     rows = [(rng.choice("ab"), rng.random()) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    one = sorted(tuple(r) for r in exact_quantiles(df.coalesce(1), ["g"], "v", num_ranges=1,
-                                                   in_task_limit=None).collect())
-    many = sorted(tuple(r) for r in exact_quantiles(df.repartition(8), ["g"], "v", num_ranges=8,
-                                                    in_task_limit=None).collect())
+    one = sorted(tuple(r) for r in exact_quantiles(df.coalesce(1), ["g"], "v", num_ranges=1).collect())
+    many = sorted(tuple(r) for r in exact_quantiles(df.repartition(8), ["g"], "v", num_ranges=8).collect())
     small = sorted(tuple(r) for r in exact_quantiles(df.repartition(3), ["g"], "v").collect())
     assert one == many
     assert [r[:2] for r in small] == [r[:2] for r in one]
@@ -122,13 +119,16 @@ def test_exact_quantiles_do_not_depend_on_partitioning(spark):
         assert a[2:] == pytest.approx(b[2:], rel=1e-12)
 
 
-@pytest.mark.parametrize("limit,fits", [(None, None), (10 ** 6, None), (10 ** 6, False),
-                                        (10 ** 6, True)])
-def test_box_stats_hand_examples(spark, limit, fits):
+def test_quantiles_of_repeated_infinities(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(v,) for v in (1.0, inf, inf, inf)], "v double")
+    assert exact_quantiles(df, [], "v", (0.5, 1.0)).first()[1:] == (inf, inf)
+
+
+def test_box_stats_hand_examples(spark):
     rows = [("a", float(v)) for v in [1, 2, 3, 4, 5, 100]] + [("b", float(v)) for v in [0, 0, 0, 100]]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in box_stats(df, ["g"], "v", in_task_limit=limit,
-                                     fits_in_task=fits).collect()}
+    got = {r.g: r for r in box_stats(df, ["g"], "v").collect()}
     a, b = got["a"], got["b"]
     assert (a.q1, a.median, a.q3) == (2.25, 3.5, 4.75)
     assert (a.whisker_low, a.whisker_high, a.n_outliers, a.n) == (1.0, 5.0, 1, 6)
