@@ -25,7 +25,8 @@ BUCKETS = 1 << BUCKET_BITS
 SPREAD = np.uint32(0x9E3779B1)
 SMOOTHING = 0.5
 SWITCH_PENALTY = 25.0
-MIN_SHARE = 0.5
+# A text mixing a few languages is a normal text; one where none reaches this share is not.
+MIN_SHARE = 0.2
 WRONG_SCRIPT = -50.0
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
