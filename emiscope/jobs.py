@@ -3,7 +3,8 @@
 ``data_dir`` holds the input tables as Parquet, one per name:
 ``emission_records``, ``country_income``, ``gdp_by_year`` and
 ``admin_boundaries``. Each function builds the plan from those tables and
-returns the resulting DataFrame; nothing is collected. Jobs that keep a table
+returns the resulting DataFrame. Small jobs may run while a plan is built, to
+check the size of a dimension or to fetch per-group limits. Jobs that keep a table
 for later use write it under ``output_dir`` (by default a fresh folder under
 the session's checkpoint folder) and return the table read back.
 """
@@ -353,6 +354,8 @@ FIGURES = {
     "top_emitters": A.top_emitters,
     "distribution_by_income": A.distribution_by_income,
     "distribution_by_region": A.distribution_by_region,
+    "box_outliers_by_income": lambda fact: A.box_outliers_by(fact, "income_group"),
+    "box_outliers_by_region": lambda fact: A.box_outliers_by(fact, "region"),
     "gdp_vs_sector_emissions": A.gdp_vs_sector_emissions,
     "gdp_vs_country_emissions": A.gdp_vs_country_emissions,
     "change_by_type": A.change_by_type,

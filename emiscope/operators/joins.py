@@ -27,33 +27,14 @@ def collect_if_small(df: DataFrame, max_rows: int = SMALL_RESULT_ROWS) -> DataFr
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-# Outcomes of size checks, per session, plan and input files.
-_checked: dict[tuple, bool] = {}
-
-
-def _check_key(df: DataFrame, max_rows: int):
-    try:
-        app = df.sparkSession.sparkContext.applicationId
-        return (app, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    except Exception:
-        return None
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Counting runs a small job over the dimension's own inputs; its outcome is
-    remembered for the same plan over the same input files in this session.
-    Above the limit the frame is returned unmarked and Spark plans a shuffle
-    join instead.
+    A small job counts the rows on every call, so a table that has grown since
+    is judged by its present size. Above the limit the frame is returned
+    unmarked and Spark plans a shuffle join instead.
     """
-    key = _check_key(df, max_rows)
-    small = _checked.get(key) if key is not None else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _checked[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def natural_inner_join(left: DataFrame, right: DataFrame, on: list[str] | None = None,

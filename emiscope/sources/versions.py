@@ -25,6 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there; a store that can't be reached is an error."""
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def finished_versions(spark: SparkSession, table: str) -> list[int]:
     """Batch ids of the completely written versions, ascending."""
     fs, root, jvm = _fs(spark, table)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emiscope.functions.numeric import in_billions, ln_positive
@@ -28,6 +29,8 @@ from emiscope.plans.fact import emission_fact
 from emiscope.sources.schemas import EMISSION_SCHEMA
 from emiscope.sources import versions
 
+STATUS = "status"
+
 
 def read_emission_stream(spark: SparkSession, landing: str,
                          files_per_batch: int | None = None) -> DataFrame:
@@ -128,31 +131,28 @@ def start_top_emitters(lines: DataFrame, dimension: DataFrame, table: str, check
     return _trigger(writer, available_now).start()
 
 
-def start_quarantine(lines: DataFrame, dimension: DataFrame, quarantine: str, clean: str,
-                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Divert failing lines, once per failed check, to the quarantine table and
-    pass clean lines on to the clean table."""
+def start_quarantine(lines: DataFrame, dimension: DataFrame, table: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Tell failing lines from clean ones, in one write per batch.
+
+    Every batch is a folder of ``table`` partitioned by status: a clean line
+    stands there once, a failing line once per failed check.
+    """
     flagged = quality.flag_lines(lines, dimension)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (quality.quarantine_rows(batch).write.mode("overwrite")
-             .parquet(f"{quarantine.rstrip('/')}/batch={batch_id}"))
-            (quality.clean_rows(batch).write.mode("overwrite")
-             .parquet(f"{clean.rstrip('/')}/batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        (quality.split_rows(batch, STATUS).write.mode("overwrite").partitionBy(STATUS)
+         .parquet(f"{table.rstrip('/')}/batch={batch_id}"))
 
     writer = (flagged.writeStream.foreachBatch(split)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All batch folders of a quarantine or clean table, without the batch column."""
-    try:
-        df = spark.read.schema(schema).parquet(table)
-    except Exception:
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, status: str) -> DataFrame:
+    """The lines of one status from all batches; empty before the first batch."""
+    if not versions.exists(spark, table):
         return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    stored = T.StructType([*schema.fields, T.StructField(STATUS, T.StringType())])
+    lines = spark.read.schema(stored).parquet(table).where(F.col(STATUS) == F.lit(status))
+    return lines.select(*schema.names)

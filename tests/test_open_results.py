@@ -69,7 +69,7 @@ def test_refresh_writes_every_figure_as_the_jobs_compute_it(spark, data_root, sc
     summary = {r.figure: r for r in jobs.refresh_all_figures(spark, folder, f"{scratch}/out").collect()}
     assert "emission_fact" in summary and "map_table" in summary
     assert summary["emission_fact"].n_rows == jobs.load_fact(spark, folder).count()
-    for name in ("top_emitters", "change_by_type", "distribution_by_region", "map_table",
+    for name in ("top_emitters", "change_by_type", "distribution_by_region", "box_outliers_by_income", "map_table",
                  "emission_intensity", "sector_share_by_region"):
         stored = spark.read.parquet(summary[name].path)
         fresh = getattr(jobs, name)(spark, folder)

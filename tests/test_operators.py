@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from emiscope.operators import (approx_quantiles, box_outliers, box_stats, exact_quantiles,
+from emiscope.operators import (approx_quantiles, box_outliers, box_stats, broadcast_if_small, exact_quantiles,
                                 natural_inner_join, period_change, pivot_wide,
                                 previous_period_diff, top_n_with_ties, unpivot_long)
 
@@ -228,3 +228,14 @@ def test_period_change_matches_brute_force(spark, rows):
             assert got[key] is None, key
         else:
             assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-6), key
+
+
+def test_a_table_that_grew_in_place_is_no_longer_broadcast(spark, scratch):
+    small = spark.range(5).coalesce(1)
+    small.write.parquet(f"{scratch}/t")
+    table = lambda: spark.read.parquet(f"{scratch}/t")
+    df = table()
+    assert broadcast_if_small(df, 10) is not df
+    spark.range(50).write.mode("overwrite").parquet(f"{scratch}/t")
+    df = table()
+    assert broadcast_if_small(df, 10) is df

@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from emiscope import streaming as S
 from emiscope.plans import analyses as A
@@ -119,12 +120,46 @@ def test_top_emitters_equal_batch(spark, inputs, scratch):
 def test_quarantine_equals_batch_validation(spark, inputs, scratch):
     lines, dim = inputs
     drip(spark, lines, scratch, lambda s: S.start_quarantine(
-        s, dim, f"{scratch}/q", f"{scratch}/c", f"{scratch}/ck", available_now=False))
-    got = S.read_batches(spark, f"{scratch}/q", QUARANTINE_SCHEMA)
+        s, dim, f"{scratch}/q", f"{scratch}/ck", available_now=False))
+    got = S.read_batches(spark, f"{scratch}/q", QUARANTINE_SCHEMA, Q.QUARANTINED)
     ok, why = same_rows(got.collect(), Q.validate_emission_records(lines, dim).collect())
     assert ok, why
-    clean = S.read_batches(spark, f"{scratch}/c", EMISSION_SCHEMA)
-    assert clean.count() == Q.clean_rows(Q.flag_lines(lines, dim)).count()
+    clean = S.read_batches(spark, f"{scratch}/q", EMISSION_SCHEMA, Q.CLEAN)
+    ok, why = same_rows(clean.collect(), Q.clean_rows(Q.flag_lines(lines, dim)).collect())
+    assert ok, why
+
+
+def test_reading_batches_tells_a_new_table_from_an_unreachable_one(spark, scratch):
+    assert S.read_batches(spark, f"{scratch}/none", EMISSION_SCHEMA, Q.CLEAN).count() == 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        S.read_batches(spark, "nosuchstore://host/table", EMISSION_SCHEMA, Q.CLEAN)
+
+
+def test_a_batch_that_fails_after_its_write_is_repeated_without_loss(spark, inputs, scratch, monkeypatch):
+    lines, dim = inputs
+    write, failed = versions.publish, []
+
+    def failing(df, table, batch_id):
+        write(df, table, batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped before the batch was committed")
+
+    def run():
+        S.start_country_year_totals(S.read_emission_stream(spark, f"{scratch}/landing"), dim,
+                                    f"{scratch}/t", f"{scratch}/ck").awaitTermination()
+
+    monkeypatch.setattr(versions, "publish", failing)
+    lines.where("created_date < '2024-08-01'").write.parquet(f"{scratch}/landing")
+    run()
+    lines.where("created_date >= '2024-08-01'").write.mode("append").parquet(f"{scratch}/landing")
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    expected = A.country_year_totals(emission_fact(lines, dim))
+    ok, why = same_rows(versions.read_latest(spark, f"{scratch}/t").select(*expected.columns).collect(),
+                        expected.collect())
+    assert failed and ok, why
 
 
 def test_merging_revisions_in_any_order_gives_one_result(spark):
