@@ -8,9 +8,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from emiscope.operators import (approx_quantiles, box_outliers, box_stats, broadcast_if_small, exact_quantiles,
-                                natural_inner_join, period_change, pivot_wide,
-                                previous_period_diff, top_n_with_ties, unpivot_long)
+from emiscope.operators import (approx_quantiles, box_outliers, box_stats, broadcast_if_small, clean_names,
+                                drop_range, exact_quantiles, natural_inner_join, period_change,
+                                pivot_wide, previous_period_diff, select_range, top_n_with_ties,
+                                unpivot_long)
 
 
 def test_top_n_keeps_ties_and_drops_missing(spark):
@@ -239,3 +240,11 @@ def test_a_table_that_grew_in_place_is_no_longer_broadcast(spark, scratch):
     spark.range(50).write.mode("overwrite").parquet(f"{scratch}/t")
     df = table()
     assert broadcast_if_small(df, 10) is df
+
+
+def test_column_runs_and_clean_headers(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, b int, c int, d int")
+    assert select_range(df, "b", "c").columns == ["b", "c"]
+    assert drop_range(df, "b", "c").columns == ["a", "d"]
+    assert clean_names(df.toDF("Country Code", "2022", "Country code", "d")).columns == [
+        "country_code", "x2022", "country_code_2", "d"]
