@@ -4,7 +4,7 @@
 ``emission_records``, ``country_income``, ``gdp_by_year`` and
 ``admin_boundaries``. Each function builds the plan from those tables and
 returns the resulting DataFrame. Small jobs may run while a plan is built, to
-check the size of a dimension or to fetch per-group limits. Jobs that keep a table
+check the size of a dimension or to store per-group aggregates. Jobs that keep a table
 for later use write it under ``output_dir`` (by default a fresh folder under
 the session's checkpoint folder) and return the table read back.
 """
@@ -12,10 +12,13 @@ the session's checkpoint folder) and return the table read back.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emiscope import sources
 from emiscope.plans import analyses as A
 from emiscope.plans import maps as M
 from emiscope.plans import quality as Q
@@ -370,22 +373,19 @@ FIGURES = {
 }
 
 
-def refresh_all_figures(spark: SparkSession, data_dir: str,
-                        output_dir: str | None = None, parallel: int = 4) -> DataFrame:
-    """Build and store the fact table once, then write every figure table.
+def figure_from_fact(spark: SparkSession, name: str, fact_dir: str) -> DataFrame:
+    """The figure table ``name``, a key of FIGURES, from a stored fact table.
 
-    The fact table is written partitioned by year, so the one-year figures
-    read a single partition. The figure tables are small and independent, so
-    up to ``parallel`` of them are written at once to keep the executors busy.
-    Returns (figure, path, n_rows) per written table.
+    ``fact_dir`` holds what :func:`build_emission_fact` or the fact stream
+    wrote. It is partitioned by year, so a one-year figure reads one folder.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    return FIGURES[name](spark.read.parquet(fact_dir))
 
-    root = _out(spark, output_dir, "figures")
-    t = Tables(spark, data_dir)
-    fact = write_table(emission_fact(t.emission_records(), _dimension(t)),
-                       f"{root}/emission_fact", partition_by=["year"])
-    shapes = t.admin_boundaries()
+
+def _write_figures(lines: DataFrame, dimension: DataFrame, shapes: DataFrame, root: str,
+                   parallel: int) -> DataFrame:
+    spark = lines.sparkSession
+    fact = write_table(emission_fact(lines, dimension), f"{root}/emission_fact", partition_by=["year"])
     figures = dict(FIGURES)
     figures["map_table"] = lambda f: M.map_table(f, shapes)
     written = {"emission_fact": f"{root}/emission_fact"}
@@ -400,13 +400,39 @@ def refresh_all_figures(spark: SparkSession, data_dir: str,
               .select(F.lit(n).alias("figure"), F.lit(p).alias("path"),
                       F.col("count").alias("n_rows"))
               for n, p in written.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_all_figures(spark: SparkSession, data_dir: str,
+                        output_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """Build and store the fact table once, then write every figure table.
+
+    The fact table is written partitioned by year, so the one-year figures
+    read a single partition. The figure tables are small and independent, so
+    up to ``parallel`` of them are written at once to keep the executors busy.
+    Returns (figure, path, n_rows) per written table.
+    """
+    t = Tables(spark, data_dir)
+    return _write_figures(t.emission_records(), _dimension(t), t.admin_boundaries(),
+                          _out(spark, output_dir, "figures"), parallel)
+
+
+def refresh_from_files(spark: SparkSession, deliveries: str, country_income: str, gdp_by_year: str,
+                       admin_boundaries: str, output_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """:func:`refresh_all_figures` straight from the delivered files.
+
+    ``deliveries`` is the root of the emission CSV files, the others are the
+    country metadata CSV, the GDP CSV with its preamble and the map features
+    as line-delimited GeoJSON.
+    """
+    dimension = country_dimension(sources.read_metadata_csv(spark, country_income),
+                                  sources.read_gdp_csv(spark, gdp_by_year))
+    return _write_figures(sources.read_emission_files(spark, deliveries), dimension,
+                          sources.read_boundary_features(spark, admin_boundaries),
+                          _out(spark, output_dir, "figures"), parallel)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "re", "DataFrame", "SparkSession", "F", "A", "M", "Q", "Tables",
+    "annotations", "re", "reduce", "sources", "ThreadPoolExecutor", "DataFrame", "SparkSession", "F", "A", "M", "Q", "Tables",
     "write_table", "fresh_output_dir", "country_dimension", "delivered_lines", "emission_fact",
     "latest_revisions", "upsert_current_lines", "FACT_COLUMNS", "EMISSION_FIELDS"}]

@@ -5,26 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emiscope.session import fresh_output_dir
+from emiscope.sources.tables import write_table
+
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-# Largest aggregate, in rows, that is fetched once and reused as a local table.
-SMALL_RESULT_ROWS = 100_000
-
-
-def collect_if_small(df: DataFrame, max_rows: int = SMALL_RESULT_ROWS) -> DataFrame | None:
-    """``df`` fetched once into a local table when it has at most ``max_rows`` rows.
+def stored_aggregate(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back.
 
-    Meant for small aggregates (per-group fences, country totals) that a
-    large side is joined with: the local table has exact statistics, so
-    Spark broadcasts it, and the aggregate is not computed a second time.
-    Returns None above the limit; the caller then keeps a shuffle join.
+    Meant for per-group aggregates (fences, country totals) that a large side
+    is joined with. They are not computed a second time, and Spark knows the
+    size of their files: below its threshold it broadcasts them, above it
+    plans a shuffle join.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return write_table(df, fresh_output_dir(df.sparkSession, "aggregate"))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

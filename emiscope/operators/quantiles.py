@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emiscope.operators.joins import collect_if_small
+from emiscope.operators.joins import stored_aggregate
 from emiscope.session import checkpoint_root
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -59,11 +59,8 @@ def ranged_counts(df: DataFrame, keys: list[str], value: str,
 
 def _order_statistics(ranged: DataFrame, keys: list[str], probs) -> DataFrame:
     """(keys, n, q_0 .. q_k) with linear interpolation at 1 + p (n - 1)."""
-    range_totals = ranged.groupBy("range_id", *keys).agg(F.sum("w").alias("range_w"))
-    # at most one row per range and group: fetched once, then broadcast
-    local_totals = collect_if_small(range_totals)
-    if local_totals is not None:
-        range_totals = local_totals
+    # at most one row per range and group
+    range_totals = stored_aggregate(ranged.groupBy("range_id", *keys).agg(F.sum("w").alias("range_w")))
     before = (Window.partitionBy(*keys).orderBy("range_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = range_totals.withColumn(
@@ -82,14 +79,10 @@ def _order_statistics(ranged: DataFrame, keys: list[str], probs) -> DataFrame:
     inside = (Window.partitionBy("range_id", *keys).orderBy("v")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = ranged.withColumn("cum_local", F.sum("w").over(inside))
-    small = local_totals is not None
-    offsets_side = offsets.drop("range_w")
-    located = _join_on_keys(running, F.broadcast(offsets_side) if small else offsets_side,
-                            ["range_id", *keys])
+    located = _join_on_keys(running, offsets.drop("range_w"), ["range_id", *keys])
     located = (located.withColumn("cum_end", F.col("offset") + F.col("cum_local"))
                       .withColumn("cum_begin", F.col("cum_end") - F.col("w")))
-    hits = _join_on_keys(located.select(*keys, "v", "cum_begin", "cum_end"),
-                         F.broadcast(wanted) if small else wanted, keys)
+    hits = _join_on_keys(located.select(*keys, "v", "cum_begin", "cum_end"), wanted, keys)
     hits = hits.where((F.col("__rank") > F.col("cum_begin")) & (F.col("__rank") <= F.col("cum_end")))
     picked = hits.select(*keys, "__qi", "__rank", "v")
 
@@ -196,27 +189,20 @@ def _box(pairs: DataFrame, quart: DataFrame, keys: list[str], whisker: float) ->
     """Box statistics from value counts (keys, v, w) and quartiles (keys, n, q_0, q_1, q_2)."""
     quart = (quart.withColumnRenamed("q_0", "q1").withColumnRenamed("q_1", "median")
                   .withColumnRenamed("q_2", "q3"))
-    # one row per group: fetched once and broadcast, so the values are not
+    # one row per group: small enough to broadcast, so that the values are not
     # shuffled by group (a hot group would land in one task)
-    local_quart = collect_if_small(quart)
-    quart = local_quart if local_quart is not None else quart
+    quart = stored_aggregate(quart)
     iqr = F.col("q3") - F.col("q1")
     fences = (quart.withColumn("fence_low", F.col("q1") - F.lit(whisker) * iqr)
                    .withColumn("fence_high", F.col("q3") + F.lit(whisker) * iqr)
                    .select(*keys, "fence_low", "fence_high"))
-    if local_quart is not None:
-        fences = F.broadcast(fences)
     joined = _join_on_keys(pairs, fences, keys)
     inside = F.col("v").between(F.col("fence_low"), F.col("fence_high"))
     reach = joined.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("v"))).alias("inside_low"),
         F.max(F.when(inside, F.col("v"))).alias("inside_high"),
         F.coalesce(F.sum(F.when(~inside, F.col("w"))), F.lit(0)).cast("long").alias("n_outliers"))
-    if local_quart is not None:
-        out = _join_on_keys(reach, F.broadcast(quart), keys)
-    else:
-        out = _join_on_keys(quart, reach, keys)
-    return out.select(
+    return _join_on_keys(reach, quart, keys).select(
         *keys, F.col("n").cast("long").alias("n"),
         F.least("q1", "inside_low").alias("whisker_low"), "q1", "median", "q3",
         F.greatest("q3", "inside_high").alias("whisker_high"), "n_outliers")
@@ -233,9 +219,7 @@ def box_outliers(df: DataFrame, keys: list[str], value: str, whisker: float = 1.
     iqr = F.col("q3") - F.col("q1")
     fences = st.select(*keys, (F.col("q1") - F.lit(whisker) * iqr).alias("__lo"),
                        (F.col("q3") + F.lit(whisker) * iqr).alias("__hi"))
-    local = collect_if_small(fences)
-    joined = _join_on_keys(df, F.broadcast(local) if local is not None else fences, keys,
-                           how="left")
+    joined = _join_on_keys(df, stored_aggregate(fences), keys, how="left")
     v = F.col(value)
     flagged = joined.withColumn(
         flag, F.when(v.isNotNull() & ~F.isnan(v), ~v.between(F.col("__lo"), F.col("__hi"))))

@@ -1,8 +1,8 @@
 """Map tables: member-state features with binned log totals and labels.
 
-Country totals are aggregated first, fetched once (they hold at most one row
-per country and year, checked against a row limit) and broadcast, so the
-long geometry text is never shuffled.
+Country totals are aggregated first and stored (one row per country and year),
+so Spark broadcasts them by their size and the long geometry text is not
+shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emiscope.functions.numeric import LOG_BIN_EDGES, bin_by_edges, ln_positive, short_number
 from emiscope.functions.sums import safe_sum
-from emiscope.operators.joins import collect_if_small
+from emiscope.operators.joins import stored_aggregate
 
 MEMBER_STATE = "Member State"
 SERIES_YEARS = tuple(range(2015, 2024))
@@ -47,9 +47,7 @@ def map_table(fact: DataFrame, boundaries: DataFrame, year: int = 2022,
                           ln_positive("__total").alias("log_co2"))
                   .where(F.col("log_co2").isNotNull()))
     feats = member_states(boundaries).select("iso3", "name", "geometry")
-    local = collect_if_small(logs)
-    logs = F.broadcast(local) if local is not None else logs
-    joined = feats.join(logs, feats["iso3"] == F.col("__code"), "left")
+    joined = feats.join(stored_aggregate(logs), feats["iso3"] == F.col("__code"), "left")
     return joined.select("iso3", "name", "geometry", "log_co2",
                          bin_by_edges("log_co2", edges).alias("bin"),
                          tooltip_label("name", "log_co2").alias("label"))
@@ -66,7 +64,6 @@ def map_bins_by_year(fact: DataFrame, boundaries: DataFrame, years=SERIES_YEARS,
     feats = member_states(boundaries).select(
         "iso3", "name", F.explode(F.array(*[F.lit(y) for y in ys])).alias("year"))
     cond = (feats["iso3"] == F.col("__code")) & (feats["year"] == F.col("__year"))
-    local = collect_if_small(logs)
-    joined = feats.join(F.broadcast(local) if local is not None else logs, cond, "left")
+    joined = feats.join(stored_aggregate(logs), cond, "left")
     return joined.select("iso3", "name", F.col("year").cast("int").alias("year"), "log_co2",
                          bin_by_edges("log_co2", edges).alias("bin"))

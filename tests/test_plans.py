@@ -1,8 +1,11 @@
 """Plan checks: no Python in the hot path, broadcast dimension, pushed filters."""
 
+import re
+
 import pytest
 
 from emiscope import jobs
+from helpers import same_rows
 
 BATCH_JOBS = [
     "total_for_year", "total_by_type", "yearly_total", "yearly_by_type", "yearly_by_income_type",
@@ -91,3 +94,11 @@ def test_building_the_wide_tables_starts_no_job(spark, folder):
     changes = A.change_by_type(fact)
     assert wide.columns[0] == "country_code" and changes.columns[:2] == ["type", "period"]
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_a_one_year_figure_reads_one_year_of_a_stored_fact(spark, folder, scratch):
+    jobs.build_emission_fact(spark, folder, f"{scratch}/fact")
+    figure = jobs.figure_from_fact(spark, "top_emitters", f"{scratch}/fact")
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2022", plan_text(figure))
+    ok, why = same_rows(figure.collect(), jobs.top_emitters(spark, folder).collect())
+    assert ok, why
