@@ -4,11 +4,13 @@ Lines, codes and numbers are made up for the test.
 """
 
 import datetime as dt
+import glob
 import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.readwriter import DataFrameWriter
 
 from emiscope import streaming as S
 from emiscope.plans import analyses as A
@@ -135,31 +137,72 @@ def test_reading_batches_tells_a_new_table_from_an_unreachable_one(spark, scratc
         S.read_batches(spark, "nosuchstore://host/table", EMISSION_SCHEMA, Q.CLEAN)
 
 
-def test_a_batch_that_fails_after_its_write_is_repeated_without_loss(spark, inputs, scratch, monkeypatch):
+def run_with_a_failing_batch(spark, inputs, root, monkeypatch, start):
+    """Run a stream on two batches; the second fails once, after its write and before its commit."""
     lines, dim = inputs
-    write, failed = versions.publish, []
+    write, failed = DataFrameWriter.parquet, []
 
-    def failing(df, table, batch_id):
-        write(df, table, batch_id)
-        if batch_id == 1 and not failed:
-            failed.append(batch_id)
+    def failing(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if path.endswith("=1") and not failed:
+            failed.append(path)
             raise RuntimeError("stopped before the batch was committed")
 
     def run():
-        S.start_country_year_totals(S.read_emission_stream(spark, f"{scratch}/landing"), dim,
-                                    f"{scratch}/t", f"{scratch}/ck").awaitTermination()
+        start(S.read_emission_stream(spark, f"{root}/landing"), dim, f"{root}/t", f"{root}/ck").awaitTermination()
 
-    monkeypatch.setattr(versions, "publish", failing)
-    lines.where("created_date < '2024-08-01'").write.parquet(f"{scratch}/landing")
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    lines.where("created_date < '2024-08-01'").write.parquet(f"{root}/landing")
     run()
-    lines.where("created_date >= '2024-08-01'").write.mode("append").parquet(f"{scratch}/landing")
+    lines.where("created_date >= '2024-08-01'").write.mode("append").parquet(f"{root}/landing")
     with pytest.raises(StreamingQueryException):
         run()
     run()
-    expected = A.country_year_totals(emission_fact(lines, dim))
+    assert failed
+
+
+@pytest.mark.parametrize("start, whole", [
+    (S.start_country_year_totals, A.country_year_totals), (S.start_yearly_by_type, A.yearly_by_type),
+    (S.start_top_emitters, A.top_emitters)])
+def test_totals_of_a_failed_batch_are_counted_once(spark, inputs, scratch, monkeypatch, start, whole):
+    run_with_a_failing_batch(spark, inputs, scratch, monkeypatch, start)
+    expected = whole(emission_fact(*inputs))
     ok, why = same_rows(versions.read_latest(spark, f"{scratch}/t").select(*expected.columns).collect(),
                         expected.collect())
-    assert failed and ok, why
+    assert ok, why
+
+
+def test_lines_of_a_failed_batch_are_quarantined_once(spark, inputs, scratch, monkeypatch):
+    run_with_a_failing_batch(spark, inputs, scratch, monkeypatch, S.start_quarantine)
+    got = S.read_batches(spark, f"{scratch}/t", QUARANTINE_SCHEMA, Q.QUARANTINED)
+    ok, why = same_rows(got.collect(), Q.validate_emission_records(*inputs).collect())
+    assert ok, why
+
+
+def test_facts_of_a_failed_batch_are_appended_once(spark, inputs, scratch):
+    lines, dim = inputs
+    landing = f"{scratch}/landing"
+
+    def run():
+        S.start_fact_refresh(S.read_emission_stream(spark, landing), dim, f"{scratch}/fact",
+                             f"{scratch}/ck").awaitTermination()
+
+    lines.where("created_date < '2024-08-01'").write.parquet(landing)
+    run()
+    lines.where("created_date >= '2024-08-01'").repartition(2).write.parquet(f"{scratch}/next")
+    whole, late = (open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/next/*.parquet")))
+    # the second file is corrupted for the test until it is delivered again
+    for name, data in (("whole", whole), ("late", b"half a file")):
+        with open(f"{landing}/{name}.parquet", "wb") as file:
+            file.write(data)
+    with pytest.raises(StreamingQueryException):
+        run()
+    with open(f"{landing}/late.parquet", "wb") as file:
+        file.write(late)
+    run()
+    expected = emission_fact(lines, dim)
+    ok, why = same_rows(spark.read.parquet(f"{scratch}/fact").select(*expected.columns).collect(), expected.collect())
+    assert ok, why
 
 
 def test_merging_revisions_in_any_order_gives_one_result(spark):
