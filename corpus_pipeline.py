@@ -20,7 +20,7 @@ from emiscope.sources.tables import read_table, write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a main language; languages are learned from the labelled ones."""
+    """Drop documents in none of the known languages; those are learned from the labelled ones."""
     return keep_identified(docs, fit_language_model(docs))
 
 

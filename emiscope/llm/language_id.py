@@ -25,8 +25,8 @@ BUCKETS = 1 << BUCKET_BITS
 SPREAD = np.uint32(0x9E3779B1)
 SMOOTHING = 0.5
 SWITCH_PENALTY = 25.0
-# A text mixing a few languages is a normal text; one where none reaches this share is not.
-MIN_SHARE = 0.2
+# A text is in the learned languages if its n-grams tell at least this share of what theirs usually do.
+MIN_FIT = 0.4
 WRONG_SCRIPT = -50.0
 SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
@@ -86,20 +86,44 @@ def scripts_of(text: str, words: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A column per language: scores of the n-gram places, and 0 or a penalty for each script."""
+    """A column per language: scores of the n-gram places, and 0 or a penalty for each script.
+
+    A place scores above 0 where the language uses it more than even chance
+    would; ``usual`` is the mean score of an n-gram in each language's own texts.
+    """
 
     languages: list[str]
     ngrams: np.ndarray
     scripts: np.ndarray
+    usual: np.ndarray
 
     def word_scores(self, text: str | None) -> np.ndarray:
-        """Log-likelihood of each word in each language, far lower where its script is not used."""
+        """Log-likelihood of each word in each language over even chance, far lower where its script is not used."""
         marked = marked_words(text or "")
         if not len(marked) or not self.languages:
             return np.empty((0, len(self.languages)), np.float32)
         places, begins = ngram_places(marked)
         return np.add.reduceat(self.ngrams[places], begins, axis=0) + self.scripts[scripts_of(text, len(begins))]
 
+    def knows(self, text: str | None, min_fit: float, penalty: float) -> bool:
+        """Whether the words fit the languages they are labelled with; False without words.
+
+        Each word is held against what its own language usually scores, so the
+        answer depends neither on the number of languages nor on their mixture.
+        """
+        marked = marked_words(text or "")
+        if not len(marked) or not self.languages:
+            return False
+        places, begins = ngram_places(marked)
+        if not len(begins):
+            return False
+        scores = np.add.reduceat(self.ngrams[places], begins, axis=0)
+        labelled = scores + self.scripts[scripts_of(text, len(begins))]
+        only = one_language(labelled, penalty)
+        path = np.array(best_path(labelled, penalty) if only is None else [only] * len(begins))
+        usual = self.usual[path] * np.diff(begins, append=len(places))
+        return bool(scores[np.arange(len(path)), path].sum() >= min_fit * usual.sum())
+
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn a model from every row of ``labelled`` (columns text and lang).
@@ -137,11 +161,12 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     for k, name in enumerate(languages):
         table[place[lang == name], k] = n[lang == name]
     grams, scripts = table[:BUCKETS], table[BUCKETS:]
-    scores = np.log((grams + SMOOTHING) / (grams.sum(axis=0) + SMOOTHING * BUCKETS))
+    scores = np.log(BUCKETS * (grams + SMOOTHING) / (grams.sum(axis=0) + SMOOTHING * BUCKETS))
+    usual = (grams * scores).sum(axis=0) / np.maximum(grams.sum(axis=0), 1)
     written = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
     # a script no language is written in excludes none of them
     barred = np.where(written | ~written.any(axis=1, keepdims=True), 0.0, WRONG_SCRIPT)
-    return LanguageModel(languages, scores.astype(np.float32), barred.astype(np.float32))
+    return LanguageModel(languages, scores.astype(np.float32), barred.astype(np.float32), usual)
 
 
 def one_language(scores: np.ndarray, penalty: float) -> int | None:
@@ -221,16 +246,17 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
                "spans array<struct<start: int, end: int, lang: string>>")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MIN_SHARE,
+def keep_identified(docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT,
                     penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The documents with a main language, all columns kept.
+    """The documents written in the model's languages, one or several, all columns kept.
 
-    A document goes if it has no language (null text, no letters) or if no
-    language labels at least ``min_share`` of its words.
+    A document goes if it has no words, or if its n-grams fit the languages
+    found in it less than ``min_fit`` times as well as those languages' own
+    texts do: it is then in a language or script the model has not learned.
     """
     def keep(batches):
         for part in chunks(batches, DOCS_PER_BATCH):
-            found = [label_text(t, model, penalty) for t in part.column("text").to_pylist()]
-            yield part.filter(pa.array([lang != UNKNOWN and share >= min_share for lang, share, _ in found]))
+            yield part.filter(pa.array([model.knows(t, min_fit, penalty) for t in part.column("text").to_pylist()],
+                                       pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -57,11 +57,22 @@ def test_languages_of_texts_and_spans(spark, documents):
     assert [got[i].lang_pred for i in range(1, 6)] == ["aa", "aa", "cc", "und", "und"]
     assert got[6].lang_pred in model.languages and got[4].score == 0
     assert [s["lang"] for s in got[2].spans] == ["aa", "bb"] and abs(got[2].spans[1]["start"] - len(first) - 2) < 8
-    assert {r.doc_id for r in language_id.keep_identified(documents(rows), model).collect()} == {1, 2, 3, 6}
+    assert {r.doc_id for r in language_id.keep_identified(documents(rows), model).collect()} == {1, 2, 3}
     empty = language_id.fit_language_model(learn.limit(0))
     assert language_id.label_languages(documents(rows), empty).where("lang_pred = 'und'").count() == 6
 
 
+def test_texts_in_unlearned_languages_go(spark, documents):
+    rng = random.Random(4)
+    learn = spark.createDataFrame([(speech(rng, k, 30), k) for k in ("aa", "bb", "cc") for _ in range(20)],
+                                  "text string, lang string")
+    model = language_id.fit_language_model(learn)
+    mixed = ". ".join(speech(rng, k, 12) for k in ("aa", "bb", "cc") * 2)
+    rows = [(1, mixed), (2, speech(rng, "bb", 4)), (3, "kaikki ihmiset syntyvät vapaina ja tasavertaisina"),
+            (4, "人人生而自由 在尊严和权利上一律平等"), (5, "όλοι οι άνθρωποι γεννιούνται ελεύθεροι"), (6, None)]
+    assert {r.doc_id for r in language_id.keep_identified(documents(rows), model).collect()} == {1, 2}
+
+
 def test_one_language_agrees_with_the_full_search():
     rng = np.random.default_rng(5)
     for _ in range(300):
