@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from emiscope.llm.rolling_hash import RollingHash
 
-# 1: the token counts, 0: any token will do. Each replaced token is ignored by one of the masks.
-MASKS = ("110110110111", "101101111011", "111011011101")
-SPAN = 12
+# 1: the token counts, 0: any token will do. Every overlap that counts as a passage, wherever its replaced
+# tokens are, is hit by one of the masks; six tokens are the most for which so few masks do.
+MASKS = ("11101011", "110110011", "1111000101", "1101101001", "1110111", "11101101", "111111")
 # An overlap is a passage from this many equal tokens on (or a whole item, if shorter) ...
 EQUAL_TOKENS = 10
 # ... each replaced token inside taking back this many.
 REPLACED_COST = 2
 # Places of the table that tells tasks which hashes can occur in the benchmark.
-FILTER_PLACES = 1 << 22
+FILTER_PLACES = 1 << 24
 
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _WEIGHTS = np.random.default_rng(12).integers(0, 2 ** 64, 64, dtype=np.uint64) | np.uint64(1)
@@ -97,32 +97,38 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQU
     ``doc_id``, ``item_id``, and of the longest shared passage
     ``first_token`` (its place in the document), ``n_tokens`` and
     ``equal_tokens``. Documents without benchmark passages give no row; null
-    texts and texts without letters or digits match nothing. Of rows repeating
-    both id and text one is reported.
+    texts and texts without letters or digits match nothing. Different texts
+    under one id are different documents or items; of rows repeating both id
+    and text one is reported. ``equal_tokens`` is at least ``EQUAL_TOKENS``,
+    from which on no passage escapes the masks.
     """
+    if equal_tokens < EQUAL_TOKENS:
+        raise ValueError(f"equal_tokens must be at least {EQUAL_TOKENS}")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    items = benchmark.select(F.col("item_id").cast("long").alias("key"), "text").where(
-        "text IS NOT NULL AND key IS NOT NULL")
+    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+             .where("text IS NOT NULL AND item_id IS NOT NULL").distinct()
+             .select(F.xxhash64("item_id", "text").alias("key"), "item_id", "text"))
 
     def lengths(batches):
         for batch in batches:
             counts = {len(token_hashes(t.as_py())) for t in batch.column("text")}
-            yield pa.RecordBatch.from_arrays([pa.array([n for n in counts if 0 < n < SPAN], pa.int32())], names=["n"])
+            yield pa.RecordBatch.from_arrays([pa.array([n for n in counts if 0 < n < EQUAL_TOKENS], pa.int32())], names=["n"])
 
-    # an item shorter than a mask is looked for as a whole
+    # an item shorter than a passage is looked for as a whole
     short = sorted(r.n for r in items.select("text").mapInArrow(lengths, "n int").distinct().collect())
     masks = [*MASKS, *("1" * n for n in short)]
-    item_seeds = _seeds(items, masks).select(F.col("key").alias("item_id"), "seed", F.col("place").alias("item_place"))
+    item_seeds = _seeds(items, masks).select(F.col("key").alias("item_key"), "seed", F.col("place").alias("item_place"))
     # the table has a fixed size; a larger benchmark lets more hashes pass on to the join
     wanted = np.zeros(FILTER_PLACES, bool)
     places = item_seeds.select(F.pmod("seed", F.lit(FILTER_PLACES)).alias("place")).distinct().toArrow()
     wanted[places.column("place").to_numpy()] = True
 
     hits = (_seeds(texts, masks, wanted).join(item_seeds, "seed")
-            .select("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    laid = (hits.join(items.withColumnRenamed("key", "item_id"), "item_id")
-            .groupBy("key", "item_id").agg(F.any_value("text").alias("item"), F.collect_set("shift").alias("shifts"))
-            .groupBy("key").agg(F.collect_list(F.struct("item_id", "item", "shifts")).alias("items")))
+            .select("key", "item_key", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    laid = (hits.join(items.withColumnRenamed("key", "item_key"), "item_key")
+            .groupBy("key", "item_key").agg(F.any_value("item_id").alias("item_id"), F.any_value("text").alias("item"),
+                                            F.collect_set("shift").alias("shifts"))
+            .groupBy("key").agg(F.collect_list(F.struct("item_key", "item_id", "item", "shifts")).alias("items")))
 
     def verify(batches):
         for batch in batches:
@@ -135,17 +141,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQU
                                key=lambda o: (o[2], -o[0]))
                     if best[2] >= min(equal_tokens, len(item)):
                         rows.append(i)
-                        found.append((candidate["item_id"], *best))
-            item_id, first, n, equal = zip(*found) if found else ((), (), (), ())
+                        found.append((candidate["item_key"], candidate["item_id"], *best))
+            item_key, item_id, first, n, equal = zip(*found) if found else ((), (), (), (), ())
+            at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(item_id, pa.int64()),
+                [batch.column("key").take(at), pa.array(item_key, pa.int64()),
+                 batch.column("doc_id").take(at), pa.array(item_id, pa.int64()),
                  pa.array(first, pa.int64()), pa.array(n, pa.int64()), pa.array(equal, pa.int64())],
-                names=["doc_id", "item_id", "first_token", "n_tokens", "equal_tokens"])
+                names=["key", "item_key", "doc_id", "item_id", "first_token", "n_tokens", "equal_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(laid, "key").select("doc_id", "text", "items")
-            .mapInArrow(verify, f"doc_id {kind}, item_id long, first_token long, n_tokens long, equal_tokens long")
-            .dropDuplicates(["doc_id", "item_id"]))
+    return (texts.join(laid, "key").select("key", "doc_id", "text", "items")
+            .mapInArrow(verify, f"key long, item_key long, doc_id {kind}, item_id long, first_token long, "
+                                "n_tokens long, equal_tokens long")
+            .dropDuplicates(["key", "item_key"]).drop("key", "item_key"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQUAL_TOKENS) -> DataFrame:

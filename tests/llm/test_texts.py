@@ -147,6 +147,34 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert decontamination.find_passages(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_masks_hit_every_passage():
+    equal_tokens, cost = decontamination.EQUAL_TOKENS, decontamination.REPLACED_COST
+    masks = [re.compile(f"(?={mask.replace('0', '.')})") for mask in decontamination.MASKS]
+
+    # a passage never falls below its start in score, so its first equal tokens form one of these
+    def beginnings(so_far: str, equal: int, score: int):
+        if equal == equal_tokens:
+            yield so_far
+            return
+        yield from beginnings(so_far + "1", equal + 1, score + 1)
+        if score >= cost:
+            yield from beginnings(so_far + "0", equal, score - cost)
+
+    found = list(beginnings("1", 1, 1))
+    assert len(found) > 200 and all(any(mask.search(b) for mask in masks) for b in found)
+
+
+def test_short_runs_and_reused_item_ids(spark, documents):
+    rng = random.Random(10)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    first, second = words(30), words(20)
+    benchmark = spark.createDataFrame([(1, " ".join(first)), (1, " ".join(second))], "item_id long, text string")
+    around = lambda run: " ".join(words(5) + run + words(5))
+    rows = [(1, around(first[8:18])), (2, around(second[3:13])), (2, around(first[:11])), (3, around(first[8:17]))]
+    got = decontamination.find_passages(documents(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.equal_tokens) for r in got) == [(1, 1, 10), (2, 1, 10), (2, 1, 11)]
+
+
 def test_shards_are_even_and_stable(documents):
     names = [f"s{k}" for k in range(10)]
     before, after = sharding.slot_owners(names, 1009), sharding.slot_owners(names[:-1], 1009)
