@@ -80,7 +80,8 @@ def _count_repeated(texts: DataFrame, words: int, percent: int, buckets: int) ->
         owner = np.repeat(np.arange(len(sets)), sizes)
         shingles = np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
-        new = np.flatnonzero(np.concatenate([[True], shingles[order][1:] != shingles[order][:-1]]))
+        # texts without words may leave no shingle at all
+        new = np.flatnonzero(np.concatenate([[True], shingles[order][1:] != shingles[order][:-1]])[:len(order)])
         many = np.diff(np.concatenate([new, [len(order)]]))
         # shingles that several documents of this task hold are settled here and sent once
         balance = np.bincount(owner[order], np.repeat(many > 1, many), len(sets)) - required(sizes, percent)

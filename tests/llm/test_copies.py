@@ -123,6 +123,13 @@ def test_empty_tables_and_null_ids(documents):
     assert {(r.doc_id, r.component_id) for r in alone} == {(None, 3), (3, 3)}
 
 
+def test_near_copies_of_a_table_without_words(documents):
+    rows = [(1, None), (2, ""), (3, " \t\n"), (None, None)]
+    got = similarity_join.near_duplicate_groups(documents(rows)).collect()
+    assert {(r.doc_id, r.n_shingles) for r in got} == {(1, 0), (2, 0), (3, 0), (None, 0)}
+    assert similarity_join.drop_near_copies(documents(rows)).count() == 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(0, 40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(100, 99)], "a long, b long"))
     got = {r.node: r.component for r in connected_components(links).collect()}
