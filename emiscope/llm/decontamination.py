@@ -23,6 +23,8 @@ MASKS = ("11101011", "110110011", "1111000101", "1101101001", "1110111", "111011
 EQUAL_TOKENS = 10
 # ... each replaced token inside taking back this many.
 REPLACED_COST = 2
+# Letters and digits an item needs for its occurrence to say that a document holds the benchmark.
+ITEM_LETTERS = 20
 # Places of the table that tells tasks which hashes can occur in the benchmark.
 FILTER_PLACES = 1 << 24
 
@@ -102,6 +104,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQU
     and text one is reported. ``equal_tokens`` is at least ``EQUAL_TOKENS``,
     from which on no passage escapes the masks.
     """
+    return _passages(docs, benchmark, equal_tokens).drop("key", "item_key")
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int) -> DataFrame:
+    """The rows of :func:`find_passages` with ``key`` and ``item_key``, which name an id and text."""
     if equal_tokens < EQUAL_TOKENS:
         raise ValueError(f"equal_tokens must be at least {EQUAL_TOKENS}")
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
@@ -154,14 +161,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQU
     return (texts.join(laid, "key").select("key", "doc_id", "text", "items")
             .mapInArrow(verify, f"key long, item_key long, doc_id {kind}, item_id long, first_token long, "
                                 "n_tokens long, equal_tokens long")
-            .dropDuplicates(["key", "item_key"]).drop("key", "item_key"))
+            .dropDuplicates(["key", "item_key"]))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQUAL_TOKENS) -> DataFrame:
     """The documents sharing no passage with the benchmark, all columns kept.
 
-    Rows are told apart by ``doc_id``: all rows of an id go if one of them
-    holds a passage.
+    Rows are told apart by ``doc_id`` and ``text``, so a row goes only for its
+    own text. Items of fewer than ``ITEM_LETTERS`` letters and digits are no
+    evidence: clean documents hold such words too.
     """
-    found = find_passages(docs, benchmark, equal_tokens).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    telling = benchmark.where(F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")) >= ITEM_LETTERS)
+    found = _passages(docs, telling, equal_tokens).select(F.col("key").alias("_row")).distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_row"], "left_anti")

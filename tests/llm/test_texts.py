@@ -175,6 +175,14 @@ def test_short_runs_and_reused_item_ids(spark, documents):
     assert sorted((r.doc_id, r.item_id, r.equal_tokens) for r in got) == [(1, 1, 10), (2, 1, 10), (2, 1, 11)]
 
 
+def test_only_rows_with_a_passage_are_dropped(spark, documents):
+    item = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima"
+    benchmark = spark.createDataFrame([(1, item), (2, "Yes"), (3, "of the")], "item_id long, text string")
+    rows = [(None, f"so {item} it is"), (None, "yes, one of the clean texts"), (None, None), (4, item), (4, "clean")]
+    left = decontamination.drop_contaminated(documents(rows), benchmark).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([rows[1], rows[2], rows[4]])
+
+
 def test_shards_are_even_and_stable(documents):
     names = [f"s{k}" for k in range(10)]
     before, after = sharding.slot_owners(names, 1009), sharding.slot_owners(names[:-1], 1009)
