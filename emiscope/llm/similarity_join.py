@@ -33,6 +33,8 @@ PERCENT = 75
 SHINGLES_PER_SEND = 1_000_000
 # Shingles a search task holds at most; larger clusters are compared block by block.
 BLOCK_SHINGLES = 4_000_000
+# Times a large cluster is dealt to random blocks before what is left is compared pair by pair of blocks.
+DEALS = 2
 # The most frequent shingles known to every task. They only order the lists:
 # more or fewer of them change the speed, not the result.
 FREQUENT_FROM = 8
@@ -163,8 +165,8 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("row", "id", "text").mapInArrow(sets, "row long, id long, size long, shingles binary")
 
 
-def _clusters(sets: DataFrame, frequent: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """(node, component) of documents that may have partners; partners share a component."""
+def _first_shingles(sets: DataFrame, frequent: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """(id, shingle) of each document's first shingles, rare ones first; partners share one of them."""
     table = (frequent.orderBy(F.desc("balance"), "row").limit(FREQUENT_KEPT).select("row", "balance").toArrow())
     place = table.column("row").to_numpy()
     order = np.argsort(place)
@@ -189,7 +191,11 @@ def _clusters(sets: DataFrame, frequent: DataFrame, percent: int, buckets: int)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys))],
                                                  names=["id", "shingle"])
 
-    lists = sets.select("id", "shingles").mapInArrow(first_shingles, "id long, shingle long")
+    return sets.select("id", "shingles").mapInArrow(first_shingles, "id long, shingle long")
+
+
+def _clusters(lists: DataFrame) -> DataFrame:
+    """(node, component) of documents that may have partners; partners share a component."""
     heads = lists.groupBy("shingle").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b != most")
     return connected_components(lists.join(heads, "shingle").select(F.col("id").alias("a"), "b"))
 
@@ -253,32 +259,83 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple
     return np.concatenate(a or none), np.concatenate(b or none)
 
 
-def _search(sets: DataFrame, clusters: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Links (a, b) found by comparing the documents of each cluster, in blocks where it is large."""
-    members = sets.join(clusters, F.col("id") == F.col("node")).select("id", "size", "shingles", "component")
-    blocks = (sets.select("id", "size").join(clusters, F.col("id") == F.col("node")).groupBy("component")
-              .agg(F.ceil(2 * F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # a document meets every block of its cluster once: rows go to the task of each pair of blocks
-    dealt = (members.join(blocks, "component").withColumn("own", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))))
-             .select("id", "shingles", F.pmod(F.xxhash64("component", F.least("own", "other"),
-                                                         F.greatest("own", "other")), F.lit(buckets))
-                     .cast("int").alias("bucket")))
+def _in_blocks(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The documents of each cluster with the number of ``blocks`` it needs; a pair of blocks fits one search."""
+    members = sets.select("id", "size").join(clusters, F.col("id") == F.col("node"))
+    blocks = members.groupBy("component").agg(
+        F.when(F.sum("size") <= BLOCK_SHINGLES, 1).otherwise(F.ceil(2 * F.sum("size") / BLOCK_SHINGLES))
+        .cast("int").alias("blocks"))
+    return write_table(members.join(blocks, "component").select("id", "component", "blocks"),
+                       fresh_output_dir(sets.sparkSession, "cluster_blocks"))
+
+
+def _links(ids: list[int], shingles: pa.ChunkedArray | list, percent: int) -> pa.Table:
+    a, b = linked_pairs(np.array(ids, np.int64), [np.frombuffer(s.as_py(), np.uint64) for s in shingles], percent)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _search_whole(sets: DataFrame, members: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Links (a, b) within the clusters of one block; a task takes many small clusters at once."""
+    dealt = sets.join(members.where("blocks = 1"), "id").select(
+        "id", "shingles", F.pmod(F.xxhash64("component"), F.lit(buckets)).cast("int").alias("bucket"))
 
     def search(batches):
-        ids, sets_here = [], {}
+        ids, shingles = [], []
         for batch in batches:
-            for id, data in zip(batch.column("id").to_pylist(), batch.column("shingles")):
-                sets_here[id] = np.frombuffer(data.as_py(), np.uint64)
-        ids = np.array(list(sets_here), np.int64)
-        if len(ids):
-            a, b = linked_pairs(ids, list(sets_here.values()), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            ids += batch.column("id").to_pylist()
+            shingles += batch.column("shingles")
+        if ids:
+            yield from _links(ids, shingles, percent).to_batches()
 
     return exchange(dealt, buckets).mapInArrow(search, "a long, b long")
 
 
+def _search_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each block, named by the columns of ``blocks`` besides id; a task holds one at a time."""
+    def search(block: pa.Table) -> pa.Table:
+        return _links(block.column("id").to_pylist(), block.column("shingles"), percent)
+
+    names = [name for name in blocks.columns if name != "id"]
+    return (sets.select("id", "shingles").join(blocks, "id").groupBy(*names)
+            .applyInArrow(search, "a long, b long"))
+
+
+def _unsettled(lists: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): documents of large clusters that may have a partner outside their group, each with one such."""
+    grouped = (lists.join(members.where("blocks > 1"), "id").join(groups, F.col("id") == F.col("node"), "left")
+               .select("id", "shingle", F.coalesce(groups["component"], "id").alias("group")))
+    mixed = (grouped.groupBy("shingle").agg(F.min("id").alias("b"), F.min("group").alias("low"),
+                                            F.max("group").alias("high")).where("low != high").select("shingle", "b"))
+    return grouped.join(mixed, "shingle").select(F.col("id").alias("a"), "b")
+
+
+def _search(sets: DataFrame, clusters: DataFrame, lists: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each cluster.
+
+    A cluster too large for one task is first dealt to random blocks, anew in
+    each of ``DEALS`` deals. That joins a large group of near copies while
+    sending each set a few times only. Documents can then lack a link only to
+    another group with which they share one of their first shingles; these
+    alone are clustered again and compared block by block.
+    """
+    spark = sets.sparkSession
+    members = _in_blocks(sets, clusters)
+    links = _search_whole(sets, members, percent, buckets)
+    if members.where("blocks > 1").isEmpty():
+        return links
+    deals = members.where("blocks > 1").select(
+        "id", "component", F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal"), "blocks").select(
+        "id", "component", "deal", F.pmod(F.xxhash64("id", "deal"), F.col("blocks")).alias("block"))
+    dealt = write_table(_search_blocks(sets, deals, percent), fresh_output_dir(spark, "block_links"))
+    left = _in_blocks(sets, connected_components(_unsettled(lists, members, connected_components(dealt))))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    pairs = (left.where("blocks > 1").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("own != other")
+             .select("id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return (links.union(dealt).union(_search_whole(sets, left, percent, buckets))
+            .union(_search_blocks(sets, pairs, percent)))
+
+
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows (row, doc_id, id, n_shingles, component_id); ``row`` names an id and text."""
     spark = docs.sparkSession
@@ -299,8 +356,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     distinct = write_table(sets.groupBy("same").agg(F.min("row").alias("id"), F.any_value("size").alias("size"),
                                                     F.any_value("shingles").alias("shingles")),
                            fresh_output_dir(spark, "distinct_sets"))
-    clusters = _clusters(distinct, counted.where("frequent"), percent, buckets)
-    groups = connected_components(_search(distinct, clusters, percent, buckets))
+    lists = _first_shingles(distinct, counted.where("frequent"), percent, buckets)
+    groups = connected_components(_search(distinct, _clusters(lists), lists, percent, buckets))
 
     members = (sets.select("row", "id", "same").join(distinct.select("same", F.col("id").alias("first")), "same")
                .join(groups, F.col("first") == F.col("node"), "left")

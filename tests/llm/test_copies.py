@@ -114,6 +114,27 @@ def test_large_clusters_are_compared_in_blocks(documents, monkeypatch):
     assert {tuple(r) for r in got} == groups_by_brute_force(rows)
 
 
+def test_a_large_group_of_near_copies_is_not_sent_to_every_pair_of_blocks(documents, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 4000)
+    sent = []
+    search = similarity_join._search_blocks
+
+    def watched(sets, blocks, percent):
+        sent.append(blocks.count())
+        return search(sets, blocks, percent)
+    monkeypatch.setattr(similarity_join, "_search_blocks", watched)
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(100)]
+    rows = []
+    for i in range(300):
+        text = list(words)
+        text[rng.randrange(100)] = f"new{i}"
+        rows.append((i, " ".join(text)))
+    got = similarity_join.near_duplicate_groups(documents(rows)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sent == [similarity_join.DEALS * 300, 0]
+
+
 def test_empty_tables_and_null_ids(documents):
     none = documents([])
     assert exact_dedup.mark_copies(none).count() == exact_dedup.drop_copies(none).count() == 0
