@@ -1,8 +1,8 @@
 """Entry points: one function per named job, taking a session and a folder.
 
 ``data_dir`` holds the input tables as Parquet, one per name:
-``emission_records``, ``country_income``, ``gdp_by_year`` and
-``admin_boundaries``. Each function builds the plan from those tables and
+``emission_records``, ``country_income``, ``gdp_by_year``,
+``population_by_year`` and ``admin_boundaries``. Each function builds the plan from those tables and
 returns the resulting DataFrame. Small jobs may run while a plan is built, to
 check the size of a dimension or to store per-group aggregates. Jobs that keep a table
 for later use write it under ``output_dir`` (by default a fresh folder under
@@ -11,7 +11,6 @@ the session's checkpoint folder) and return the table read back.
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emiscope import sources
+from emiscope.operators import drop_range, select_range, sort_series
 from emiscope.plans import analyses as A
+from emiscope.plans import indicators as I
 from emiscope.plans import maps as M
 from emiscope.plans import quality as Q
-from emiscope.plans.dimension import country_dimension, country_key_check as _key_check
+from emiscope.plans import series as S
+from emiscope.plans.dimension import country_dimension, country_key_check as _key_check, values_by_year
 from emiscope.plans.fact import FACT_COLUMNS, delivered_lines, emission_fact, sector_label_map as _sectors
+from emiscope.plans.points import CHARTS, chart_points
 from emiscope.plans.revisions import latest_revisions, revision_impact as _revision_impact
-from emiscope.plans.revisions import upsert_current_lines
+from emiscope.plans.revisions import totals_as_published as _totals_as_published, upsert_current_lines
 from emiscope.session import fresh_output_dir
 from emiscope.sources.schemas import EMISSION_FIELDS
 from emiscope.sources.tables import Tables, write_table
@@ -77,6 +80,12 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revision_impact(delivered_lines(t.emission_records()), _dimension(t))
 
 
+def totals_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly CO2 total as it stood after every publication day."""
+    t = Tables(spark, data_dir)
+    return _totals_as_published(delivered_lines(t.emission_records()), _dimension(t))
+
+
 def build_emission_fact_current(spark: SparkSession, data_dir: str,
                                 output_dir: str | None = None) -> DataFrame:
     """The fact table of the newest version of each line, written and read back."""
@@ -104,15 +113,7 @@ def country_year_wide(spark, data_dir):
 
 def gdp_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide GDP table as one row per code and year column, nulls kept."""
-    return _gdp_long(Tables(spark, data_dir).gdp_by_year())
-
-
-def _gdp_long(gdp: DataFrame) -> DataFrame:
-    year_cols = [c for c in gdp.columns if re.fullmatch(r"x\d{4}", c)]
-    long = gdp.unpivot(["country_code", "country_name"], year_cols, "__col", "gdp")
-    return long.select("country_code", "country_name",
-                       F.substring("__col", 2, 4).cast("int").alias("year"),
-                       F.col("gdp").cast("double").alias("gdp"))
+    return values_by_year(Tables(spark, data_dir).gdp_by_year(), "gdp")
 
 
 # Totals ---------------------------------------------------------------------
@@ -206,6 +207,51 @@ def approx_median_by_country_type(spark, data_dir):
     return A.approx_median_by_country_type(load_fact(spark, data_dir))
 
 
+# People, GDP and land -------------------------------------------------------
+
+def emissions_per_capita(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return I.emissions_per_capita(load_fact(spark, data_dir), _population(t))
+
+
+def emission_change_drivers(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return I.emission_change_drivers(load_fact(spark, data_dir), values_by_year(t.gdp_by_year(), "gdp"), _population(t))
+
+
+def _population(t: Tables) -> DataFrame:
+    return values_by_year(t.population_by_year(), "population", "bigint").drop("country_name")
+
+
+def gdp_elasticity_by_type(spark, data_dir, year: int = A.FIGURE_YEAR):
+    return I.gdp_elasticity_by_type(load_fact(spark, data_dir, years=[year]), year)
+
+
+def emission_density(spark, data_dir, year: int = A.FIGURE_YEAR):
+    shapes = Tables(spark, data_dir).admin_boundaries()
+    return I.emission_density(load_fact(spark, data_dir, years=[year]), shapes, year)
+
+
+# Series of single sources ---------------------------------------------------
+
+def complete_monthly_series(spark, data_dir):
+    return S.complete_monthly_series(delivered_lines(Tables(spark, data_dir).emission_records()))
+
+
+def scale_error_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                      factor: float = S.SCALE_FACTOR) -> DataFrame:
+    """Write lines far too large for their series apart from all others; return them.
+
+    The lines table under ``output_dir`` is partitioned by status, ``quarantine``
+    or ``clean``, so one pass writes both.
+    """
+    lines = delivered_lines(Tables(spark, data_dir).emission_records())
+    judged = S.with_typical_quantity(lines, factor)
+    status = F.when(F.col("typical").isNotNull(), Q.QUARANTINED).otherwise(Q.CLEAN).alias("status")
+    stored = write_table(judged.select("*", status), f"{_out(spark, output_dir, 'scale')}/lines", partition_by=["status"])
+    return stored.where(F.col("status") == Q.QUARANTINED).drop("status")
+
+
 # GDP and maps ---------------------------------------------------------------
 
 def emission_intensity(spark, data_dir, year: int = A.FIGURE_YEAR):
@@ -219,7 +265,7 @@ def sector_share_by_region(spark, data_dir):
 def gdp_growth_vs_emission_change(spark, data_dir):
     t = Tables(spark, data_dir)
     fact = emission_fact(t.emission_records(), _dimension(t))
-    return A.gdp_growth_vs_emission_change(fact, _gdp_long(t.gdp_by_year()))
+    return A.gdp_growth_vs_emission_change(fact, values_by_year(t.gdp_by_year(), "gdp"))
 
 
 def monthly_profile(spark, data_dir):
@@ -382,27 +428,36 @@ def figure_from_fact(spark: SparkSession, name: str, fact_dir: str) -> DataFrame
     return FIGURES[name](spark.read.parquet(fact_dir))
 
 
-def _write_figures(lines: DataFrame, dimension: DataFrame, shapes: DataFrame, root: str,
-                   parallel: int) -> DataFrame:
-    spark = lines.sparkSession
+def _store_figures(lines: DataFrame, dimension: DataFrame, shapes: DataFrame, root: str, parallel: int,
+                   names=None) -> dict[str, DataFrame]:
+    """Store the fact table, then the named figures (all by default) from it; every table read back."""
     fact = write_table(emission_fact(lines, dimension), f"{root}/emission_fact", partition_by=["year"])
-    figures = dict(FIGURES)
-    figures["map_table"] = lambda f: M.map_table(f, shapes)
-    written = {"emission_fact": f"{root}/emission_fact"}
-    written.update({name: f"{root}/{name}" for name in figures})
+    figures = FIGURES | {"map_table": lambda f: M.map_table(f, shapes)}
+    names = list(figures) if names is None else list(names)
 
-    def write_one(name: str) -> None:
-        write_table(figures[name](fact), written[name])
+    def store(name: str) -> DataFrame:
+        return write_table(figures[name](fact), f"{root}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(write_one, figures))
-    counts = [spark.read.parquet(p).groupBy().count()
-              .select(F.lit(n).alias("figure"), F.lit(p).alias("path"),
-                      F.col("count").alias("n_rows"))
-              for n, p in written.items()]
+        return {"emission_fact": fact} | dict(zip(names, pool.map(store, names)))
+
+
+def _written(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    counts = [df.groupBy().count().select(F.lit(n).alias("figure"), F.lit(f"{root}/{n}").alias("path"),
+                                          F.col("count").alias("n_rows")) for n, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
+def _from_files(spark: SparkSession, deliveries: str, country_income: str, gdp_by_year: str,
+                admin_boundaries: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Emission lines, country dimension and map features of the delivered files."""
+    # the notes and display names that follow the income group aren't needed
+    income = select_range(sources.read_metadata_csv(spark, country_income), "country_code", "income_group")
+    gdp = drop_range(sources.read_gdp_csv(spark, gdp_by_year), "indicator_name", "indicator_code")
+    return (sources.read_emission_files(spark, deliveries), country_dimension(income, gdp),
+            sources.read_boundary_features(spark, admin_boundaries))
+
+
 def refresh_all_figures(spark: SparkSession, data_dir: str,
                         output_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Build and store the fact table once, then write every figure table.
@@ -413,8 +468,8 @@ def refresh_all_figures(spark: SparkSession, data_dir: str,
     Returns (figure, path, n_rows) per written table.
     """
     t = Tables(spark, data_dir)
-    return _write_figures(t.emission_records(), _dimension(t), t.admin_boundaries(),
-                          _out(spark, output_dir, "figures"), parallel)
+    root = _out(spark, output_dir, "figures")
+    return _written(_store_figures(t.emission_records(), _dimension(t), t.admin_boundaries(), root, parallel), root)
 
 
 def refresh_from_files(spark: SparkSession, deliveries: str, country_income: str, gdp_by_year: str,
@@ -425,14 +480,24 @@ def refresh_from_files(spark: SparkSession, deliveries: str, country_income: str
     country metadata CSV, the GDP CSV with its preamble and the map features
     as line-delimited GeoJSON.
     """
-    dimension = country_dimension(sources.read_metadata_csv(spark, country_income),
-                                  sources.read_gdp_csv(spark, gdp_by_year))
-    return _write_figures(sources.read_emission_files(spark, deliveries), dimension,
-                          sources.read_boundary_features(spark, admin_boundaries),
-                          _out(spark, output_dir, "figures"), parallel)
+    root = _out(spark, output_dir, "figures")
+    files = _from_files(spark, deliveries, country_income, gdp_by_year, admin_boundaries)
+    return _written(_store_figures(*files, root, parallel), root)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "re", "reduce", "sources", "ThreadPoolExecutor", "DataFrame", "SparkSession", "F", "A", "M", "Q", "Tables",
-    "write_table", "fresh_output_dir", "country_dimension", "delivered_lines", "emission_fact",
-    "latest_revisions", "upsert_current_lines", "FACT_COLUMNS", "EMISSION_FIELDS"}]
+# Tables behind the box plots: their statistics and their single points.
+BOX_TABLES = ("distribution_by_income", "distribution_by_region", "box_outliers_by_income", "box_outliers_by_region")
+
+
+def chart_points_from_files(spark: SparkSession, deliveries: str, country_income: str, gdp_by_year: str,
+                            admin_boundaries: str, output_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """From the delivered files to the points of the final charts and the map.
+
+    Takes files as :func:`refresh_from_files` does. Under ``output_dir`` it
+    stores the fact table once, from it the table of every chart and box plot,
+    and the points of all charts in drawing order, which it returns.
+    """
+    root = _out(spark, output_dir, "charts")
+    files = _from_files(spark, deliveries, country_income, gdp_by_year, admin_boundaries)
+    tables = _store_figures(*files, root, parallel, [*CHARTS, *BOX_TABLES])
+    return write_table(sort_series(chart_points(tables), ["figure", "panel", "series", "x"]), f"{root}/chart_points")

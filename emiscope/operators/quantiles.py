@@ -110,6 +110,29 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs=QUARTILES,
     return _order_statistics(ranged_counts(df, keys, value, num_ranges), keys, probs)
 
 
+def lower_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
+                 num_ranges: int | None = None) -> DataFrame:
+    """The middle non-missing value of each group; of two middle ones, the smaller.
+
+    For any number of groups of any size. A group lies in few of the value ranges,
+    so its middle is found from one count per range, and only that range's
+    values are put in order. ``keys`` must not be null.
+    """
+    ranged = ranged_counts(df, keys, value, num_ranges)
+    by_range = Window.partitionBy(*keys).orderBy("range_id")
+    counts = ranged.groupBy("range_id", *keys).agg(F.sum("w").alias("range_w")).select(
+        "range_id", *keys, F.sum("range_w").over(by_range).alias("__end"), "range_w",
+        F.sum("range_w").over(Window.partitionBy(*keys)).alias("__n"))
+    middle = F.ceil(F.col("__n") / 2) - (F.col("__end") - F.col("range_w"))
+    wanted = counts.select("range_id", *keys, middle.alias("__rank"), "range_w").where(
+        F.col("__rank").between(1, F.col("range_w")))
+    inside = ranged.join(wanted, ["range_id", *keys])
+    upto = F.sum("w").over(Window.partitionBy("range_id", *keys).orderBy("v"))
+    placed = inside.withColumn("__upto", upto)
+    hit = (F.col("__rank") <= F.col("__upto")) & (F.col("__rank") > F.col("__upto") - F.col("w"))
+    return placed.where(hit).select(*keys, F.col("v").alias(alias))
+
+
 def group_median(df: DataFrame, keys: list[str], value: str, alias: str = "median",
                  accuracy: int | None = None) -> DataFrame:
     """Median of the non-missing values per group: exact, or a sketch with ``accuracy``."""

@@ -6,6 +6,8 @@ A repeated code multiplies fact rows; :func:`country_key_check` reports them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def country_dimension(country_income: DataFrame, gdp_by_year: DataFrame,
     return joined.select(*DIMENSION_COLUMNS)
 
 
+def values_by_year(wide: DataFrame, value: str, value_type: str = "double") -> DataFrame:
+    """A table with a column x1960, x1961, ... per year as one row per country code and year.
+
+    Missing values stay, as null.
+    """
+    years = [c for c in wide.columns if re.fullmatch(r"x\d{4}", c)]
+    long = wide.unpivot(["country_code", "country_name"], years, "__col", value)
+    return long.select("country_code", "country_name", F.substring("__col", 2, 4).cast("int").alias("year"),
+                       F.col(value).cast(value_type).alias(value))
+
+
 def country_key_check(country_income: DataFrame, gdp_by_year: DataFrame,
                       dimension: DataFrame | None = None) -> DataFrame:
     """Codes occurring more than once in either metadata table or the dimension.

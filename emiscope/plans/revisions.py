@@ -8,10 +8,10 @@ lines later gives the same table as one run over all lines, in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emiscope.functions.instants import utc_year
+from emiscope.functions.instants import utc_date, utc_year
 from emiscope.functions.sums import partial_sum, present, safe_sum
 from emiscope.operators.joins import broadcast_if_small
 from emiscope.plans.fact import MEASURED_GAS
@@ -88,6 +88,53 @@ def revision_impact(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTI
         (F.col("excess") / F.nullif(F.col("co2_all_lines"), F.lit(0.0))).alias("excess_share"))
 
 
+# Quantities up to this size are summed as decimals, to 12 places; larger ones count as infinite.
+_EXACT_LIMIT = 1e24
+
+
+def totals_as_published(lines: DataFrame, dimension: DataFrame, identity=LINE_IDENTITY,
+                        version: str = "modified_date", gas: str = MEASURED_GAS) -> DataFrame:
+    """Each country's yearly total as it stood after every publication day.
+
+    ``lines`` are delivered lines; those of ``gas`` and a known country count.
+    On a day each line counts once, with the newest version published by its end
+    (UTC). One row per country, year and day with a publication: the total then,
+    and the one before that day (null on the first). Null and NaN quantities
+    count as missing, so they take back an earlier number; a total without any is 0.
+
+    Plan: the newest version per line and day, then what each replaces; those
+    differences add up per country, year and day, and a running sum over the few
+    days gives the totals. Sums are decimal, so that a huge number taken back
+    later leaves nothing behind.
+    """
+    codes = dimension.select(F.col("country_code").alias("iso3_country"))
+    known = (lines.where(F.col("gas") == F.lit(gas))
+             .join(broadcast_if_small(codes), "iso3_country", "left_semi"))
+    # end_time decides between versions of one instant, as in latest_revisions
+    newest = known.groupBy(*identity, utc_date(version).alias("published_on")).agg(
+        F.max(F.struct(version, "end_time", "emissions_quantity"))["emissions_quantity"].alias("__q"))
+    quantity = present("__q")
+    finite = F.abs(quantity) < F.lit(_EXACT_LIMIT)
+    parts = newest.select(
+        *identity, "published_on",
+        F.when(finite, quantity).otherwise(F.lit(0.0)).cast("decimal(38,12)").alias("exact"),
+        (~finite & (quantity > 0)).cast("int").alias("above"), (~finite & (quantity < 0)).cast("int").alias("below"))
+    replaced = Window.partitionBy(*identity).orderBy("published_on")
+    names = ("exact", "above", "below")
+    zero = {n: F.lit(0).cast(parts.schema[n].dataType) for n in names}
+    changes = parts.select(
+        F.col("iso3_country").alias("country_code"), utc_year("start_time").alias("year"), "published_on",
+        *[(F.coalesce(n, zero[n]) - F.coalesce(F.lag(n).over(replaced), zero[n])).alias(n) for n in names])
+    days = changes.groupBy("country_code", "year", "published_on").agg(*[F.sum(n).alias(n) for n in names])
+    order = Window.partitionBy("country_code", "year").orderBy("published_on")
+    exact, above, below = (F.sum(n).over(order) for n in names)
+    infinity = F.lit(float("inf"))
+    total = (F.when((above > 0) & (below > 0), F.lit(float("nan"))).when(above > 0, infinity)
+             .when(below > 0, -infinity).otherwise(exact.cast("double")))
+    totals = days.select("country_code", "year", "published_on", total.alias("co2"))
+    return totals.withColumn("previous_co2", F.lag("co2").over(order))
+
+
 def merge_latest(current: DataFrame | None, incoming: DataFrame, identity=LINE_IDENTITY,
                  version: str = "modified_date") -> DataFrame:
     """Upsert ``incoming`` into ``current``: new identities are inserted, newer

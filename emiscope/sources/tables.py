@@ -9,6 +9,7 @@ from emiscope.sources.schemas import COUNTRY_INCOME_SCHEMA, EMISSION_SCHEMA
 EMISSION_RECORDS = "emission_records"
 COUNTRY_INCOME = "country_income"
 GDP_BY_YEAR = "gdp_by_year"
+POPULATION_BY_YEAR = "population_by_year"
 ADMIN_BOUNDARIES = "admin_boundaries"
 
 
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
 
 
 class Tables:
-    """The four input tables of one folder, read lazily."""
+    """The input tables of one folder, read lazily."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -43,6 +44,9 @@ class Tables:
     def gdp_by_year(self) -> DataFrame:
         return read_table(self.spark, self.folder, GDP_BY_YEAR)
 
+    def population_by_year(self) -> DataFrame:
+        return read_table(self.spark, self.folder, POPULATION_BY_YEAR)
+
     def admin_boundaries(self) -> DataFrame:
         return read_table(self.spark, self.folder, ADMIN_BOUNDARIES)
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ("emission_records", "country_income", "gdp_by_year", "admin_boundaries")
+INPUT_TABLES = ("emission_records", "country_income", "gdp_by_year", "population_by_year", "admin_boundaries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
