@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emiscope.llm import (decontamination, exact_dedup, html_text, language_id, packing, personal_data,
-                          repeated_passages, sharding, similarity_join, token_counts)
-from emiscope.sources.tables import read_table
+from emiscope.llm import (collocations, decontamination, exact_dedup, html_text, language_id, packing, personal_data,
+                          quality, repeated_passages, sharding, similarity_join, token_counts)
+from emiscope.session import fresh_output_dir
+from emiscope.sources.tables import read_table, write_table
 
 CONTEXT_TOKENS = 1024
 SHARDS = [f"shard-{k:03d}" for k in range(256)]
 HELD_OUT_FOLDS = 5
+GOOD_SCORE = 0.3
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,19 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [number(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.strongest_phrases(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from ``labels``; a fifth of the documents is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    statistics = write_table(quality.text_statistics(docs), fresh_output_dir(spark, "text_statistics"))
+    fold = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    model = quality.fit_quality_model(statistics.where(fold != 0).join(labels, "doc_id"), quality.typical_shares(statistics))
+    return quality.score_quality(statistics, model).select(
+        "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
