@@ -32,8 +32,10 @@ SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
 DOCS_PER_BATCH = 256
 
-WORD = re.compile(r"[^\W\d_]+")
-SEPARATORS = re.compile(r"[\W\d_]+")
+# Digits, fractions, numerals in circles and the like; beyond this range there are none.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(rf"[^\W_{NUMBERS}]+")
+SEPARATORS = re.compile(rf"[\W_{NUMBERS}]+")
 BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 
 # First code points of the letter ranges of the world's larger scripts.
@@ -81,7 +83,7 @@ def scripts_of(text: str, words: int) -> np.ndarray:
     """Script of each of the text's words."""
     if not BEYOND_LATIN.search(text):
         return np.zeros(words, np.int64)
-    return np.array([script_of(w) for w in WORD.findall(text)])
+    return np.array([script_of(w) for w in WORD.findall(text)], np.int64)
 
 
 @dataclass(frozen=True)
@@ -253,7 +255,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_fit: float = MIN_
     A document goes if it has no words, or if its n-grams fit the languages
     found in it less than ``min_fit`` times as well as those languages' own
     texts do: it is then in a language or script the model has not learned.
+    A model without languages can't tell, so every document stays.
     """
+    if not model.languages:
+        return docs
+
     def keep(batches):
         for part in chunks(batches, DOCS_PER_BATCH):
             yield part.filter(pa.array([model.knows(t, min_fit, penalty) for t in part.column("text").to_pylist()],

@@ -62,6 +62,17 @@ def test_languages_of_texts_and_spans(spark, documents):
     assert language_id.label_languages(documents(rows), empty).where("lang_pred = 'und'").count() == 6
 
 
+def test_texts_without_letters_have_no_language(spark, documents):
+    learn = spark.createDataFrame([("the thing что это", "aa")], "text string, lang string")
+    model = language_id.fit_language_model(learn)
+    rows = list(enumerate(["😀", "— 12", "“…”", "½ ② Ⅷ ३", "٣٤", "’", "_", "😀 the"]))
+    got = {r.doc_id: (r.lang_pred, r.score, len(r.spans)) for r in language_id.label_languages(documents(rows), model).collect()}
+    assert got == {i: ("und", 0.0, 0) for i in range(7)} | {7: ("aa", 1.0, 1)}
+    assert [r.doc_id for r in language_id.keep_identified(documents(rows), model).collect()] == [7]
+    unlearned = language_id.fit_language_model(learn.limit(0))
+    assert language_id.keep_identified(documents(rows), unlearned).count() == len(rows)
+
+
 def test_texts_in_unlearned_languages_go(spark, documents):
     rng = random.Random(4)
     learn = spark.createDataFrame([(speech(rng, k, 30), k) for k in ("aa", "bb", "cc") for _ in range(20)],
