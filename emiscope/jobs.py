@@ -22,10 +22,13 @@ from emiscope.operators import drop_range, select_range, sort_series
 from emiscope.plans import analyses as A
 from emiscope.plans import indicators as I
 from emiscope.plans import maps as M
+from emiscope.plans import outlook
 from emiscope.plans import quality as Q
 from emiscope.plans import series as S
 from emiscope.plans.dimension import country_dimension, country_key_check as _key_check, values_by_year
 from emiscope.plans.fact import FACT_COLUMNS, delivered_lines, emission_fact, sector_label_map as _sectors
+from emiscope.plans.grid import gridded_emissions as _gridded_emissions
+from emiscope.plans.peers import country_peer_groups as _country_peer_groups
 from emiscope.plans.points import CHARTS, chart_points
 from emiscope.plans.revisions import latest_revisions, revision_impact as _revision_impact
 from emiscope.plans.revisions import totals_as_published as _totals_as_published, upsert_current_lines
@@ -232,12 +235,50 @@ def emission_density(spark, data_dir, year: int = A.FIGURE_YEAR):
     return I.emission_density(load_fact(spark, data_dir, years=[year]), shapes, year)
 
 
+def gridded_emissions(spark, data_dir, year: int = A.FIGURE_YEAR):
+    shapes = Tables(spark, data_dir).admin_boundaries()
+    return _gridded_emissions(load_fact(spark, data_dir, years=[year]), shapes, year)
+
+
 # Series of single sources ---------------------------------------------------
 
 def complete_monthly_series(spark, data_dir):
     return S.complete_monthly_series(delivered_lines(Tables(spark, data_dir).emission_records()))
 
 
+def clean_monthly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the monthly CO2 per country and transport type from trusted lines; return it read back."""
+    t = Tables(spark, data_dir)
+    return write_table(S.clean_monthly_panel(t.emission_records(), _dimension(t)), _out(spark, output_dir, "monthly_panel"))
+
+
+def seasonally_adjusted_series(spark, data_dir):
+    return S.seasonally_adjusted(clean_monthly_panel(spark, data_dir))
+
+
+def emission_inequality(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return I.emission_inequality(clean_monthly_panel(spark, data_dir), _population(t), _dimension(t))
+
+
+def country_peer_groups(spark, data_dir, year: int = A.FIGURE_YEAR):
+    return _country_peer_groups(clean_monthly_panel(spark, data_dir), year)
+
+
+def _measured_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured months of every source, stored: what follows reads them more than once."""
+    months = complete_monthly_series(spark, data_dir).where(~F.col("estimated")).drop("estimated")
+    return write_table(months, fresh_output_dir(spark, "monthly_series"))
+
+
+def source_forecast(spark, data_dir, start=outlook.FORECAST_START):
+    return outlook.source_forecast(_measured_months(spark, data_dir), start)
+
+
+def source_level_shifts(spark, data_dir):
+    return outlook.source_level_shifts(complete_monthly_series(spark, data_dir).where(~F.col("estimated")))
+
+
 def scale_error_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                       factor: float = S.SCALE_FACTOR) -> DataFrame:
     """Write lines far too large for their series apart from all others; return them.

@@ -36,7 +36,9 @@ UNKNOWN = "und"
 # Lower-cases A-Z, makes every character that ends a piece a full stop and a tab a space.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 _CHUNK_BYTES = 4 << 20
-_BLOCK_TOKENS = 4_000_000
+_BLOCK_TOKENS = 2_000_000
+# Phrases written out as text at a time.
+_SLICE = 100_000
 _COUNTS = "lang string, phrase string, n long"
 
 
@@ -113,10 +115,14 @@ def _count_words(lang, words, tokens):
     yield words, n
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(one place of each distinct key, number of each key's group, group sizes)."""
-    _, first, group, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return first, group, n
+def _phrases(words: np.ndarray, tokens: np.ndarray, size: int, at: np.ndarray, first: np.ndarray, n: np.ndarray):
+    """The phrases of ``size`` words that start at the tokens ``at[first]``, with their counts, slice by slice."""
+    for start in range(0, len(first), _SLICE):
+        heads = at[first[start:start + _SLICE]]
+        phrases = words[tokens[heads]]
+        for step in range(1, size):
+            phrases = phrases + b" " + words[tokens[heads + step]]
+        yield phrases, n[start:start + _SLICE]
 
 
 def _pair_counter(frequent):
@@ -125,20 +131,11 @@ def _pair_counter(frequent):
         ok = passes(frequent.value, slots(zlib.crc32(lang.encode()), _checksums(words)))
         ok[0] = False
         at = np.flatnonzero(ok[tokens[:-1]] & ok[tokens[1:]])
-        first, _, n = _distinct(tokens[at] << 32 | tokens[at + 1])
-        at = at[first]
-        yield words[tokens[at]] + b" " + words[tokens[at + 1]], n
+        first, n = np.unique(tokens[at] << 32 | tokens[at + 1], return_index=True, return_counts=True)[1:]
+        yield from _phrases(words, tokens, 2, at, first, n)
     return count_pairs
 
 
-def _joined(words: np.ndarray, tokens: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """The phrases of ``size`` words that start at the given tokens."""
-    phrases = words[tokens[at]]
-    for step in range(1, size):
-        phrases = phrases + b" " + words[tokens[at + step]]
-    return phrases
-
-
 def _longer_counter(pairs, growing):
     """Counts phrases of three and four words that start with a growing pair and hold frequent pairs only."""
     def count_longer(lang, words, tokens):
@@ -146,14 +143,14 @@ def _longer_counter(pairs, growing):
         places = slots(zlib.crc32(lang.encode()), sums[tokens[:-1]], sums[tokens[1:]])
         linked = (tokens[:-1] > 0) & (tokens[1:] > 0) & passes(pairs.value, places)
         at = np.flatnonzero(linked[:-1] & linked[1:] & passes(growing.value, places[:-1]))
-        _, pair, _ = _distinct(tokens[at] << 32 | tokens[at + 1])
-        first, triple, n = _distinct(pair << 32 | tokens[at + 2])
-        yield _joined(words, tokens, at[first], 3), n
+        pair = np.unique(tokens[at] << 32 | tokens[at + 1], return_inverse=True)[1]
+        first, triple, n = np.unique(pair << 32 | tokens[at + 2], return_index=True, return_inverse=True, return_counts=True)[1:]
+        yield from _phrases(words, tokens, 3, at, first, n)
         # every block ends between two pieces, so there is a token after each triple
         goes_on = linked[at + 2]
         at, triple = at[goes_on], triple[goes_on]
-        first, _, n = _distinct(triple << 32 | tokens[at + 3])
-        yield _joined(words, tokens, at[first], 4), n
+        first, n = np.unique(triple << 32 | tokens[at + 3], return_index=True, return_counts=True)[1:]
+        yield from _phrases(words, tokens, 4, at, first, n)
     return count_longer
 
 

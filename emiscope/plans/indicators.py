@@ -107,3 +107,31 @@ def emission_density(fact: DataFrame, boundaries: DataFrame, year: int = FIGURE_
     joined = areas.join(stored_aggregate(totals), "iso3", "left")
     return joined.select("iso3", "area_km2", "co2",
                          F.when(F.col("area_km2") > 0, F.col("co2") / F.col("area_km2")).alias("co2_per_km2"))
+
+
+def emission_inequality(panel: DataFrame, population: DataFrame, dimension: DataFrame) -> DataFrame:
+    """How unequally each year's CO2 is spread over people, as a Theil index.
+
+    ``panel`` holds (country_code, month, co2). 0 means equal CO2 per person everywhere.
+    between_groups is what remains if every income group shared its CO2 equally,
+    within_groups the rest. Countries without a positive population are left
+    out; all three are null in a year without CO2.
+    """
+    totals = panel.groupBy("country_code", F.year("month").alias("year")).agg(F.sum("co2").alias("co2"))
+    people = population.where(F.col("population") > 0).select("country_code", "year", "population")
+    countries = (totals.join(broadcast_if_small(people), ["country_code", "year"])
+                 .join(broadcast_if_small(dimension.select("country_code", "income_group")), "country_code"))
+    # one row per country and year from here on
+    year, group = Window.partitionBy("year"), Window.partitionBy("year", "income_group")
+    whole_co2, whole_people = F.sum("co2").over(year), F.sum("population").over(year)
+
+    def part(co2: Column, people: Column) -> Column:
+        """A share of CO2 times the log of its ratio to the share of people."""
+        share = co2 / F.nullif(whole_co2, F.lit(0.0))
+        return F.when(share == 0, F.lit(0.0)).otherwise(share * F.log(share / (people / whole_people)))
+
+    among_groups = part(F.sum("co2").over(group), F.sum("population").over(group)) / F.count(F.lit(1)).over(group)
+    parts = countries.select("year", part(F.col("co2"), F.col("population")).alias("own"), among_groups.alias("grouped"))
+    index = parts.groupBy("year").agg(F.count(F.lit(1)).alias("n_countries"), F.sum("own").alias("theil"),
+                                      F.sum("grouped").alias("between_groups"))
+    return index.withColumn("within_groups", F.col("theil") - F.col("between_groups"))
