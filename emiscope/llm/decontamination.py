@@ -9,6 +9,9 @@ measured token by token, substitutions allowed.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +32,21 @@ ITEM_LETTERS = 20
 FILTER_PLACES = 1 << 24
 
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+# Marks, symbols and spaces beyond ASCII; in plain text of any script, letters and digits are what is left.
+_BETWEEN = re.compile("[{}]+".format("".join(
+    re.escape(c) for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) in ("Cc", "Cf"))))
+# Scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_BEYOND_LETTERS = re.compile("[\x80-\xbf\u0e00-\U0010ffff]")
 _WEIGHTS = np.random.default_rng(12).integers(0, 2 ** 64, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
-    """A hash per lower-cased run of letters and digits, in text order."""
-    data = np.frombuffer((text or "").lower().encode(), np.uint8)
+    """A hash per token, in text order: lower-cased runs of letters and digits, in unspaced scripts each character."""
+    text = (text or "").lower()
+    if _BEYOND_LETTERS.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _BETWEEN.sub(" ", text))
+    data = np.frombuffer(text.encode(), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], _WORD_BYTES[data], [False]]).astype(np.int8)))
     return RollingHash(data).of(edges[::2], edges[1::2])
 
@@ -56,14 +68,15 @@ def overlap(tokens: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int,
     """Best stretch of ``item`` found in ``tokens`` at ``shift``: first token, length, equal tokens.
 
     Of all stretches it is the one with most equal tokens after
-    ``REPLACED_COST`` is taken off for every differing one.
+    ``REPLACED_COST`` is taken off for every differing one, the longest of equal ones.
     """
     first = max(0, -shift)
     last = min(len(item), len(tokens) - shift)
     equal = tokens[first + shift:last + shift] == item[first:last]
     total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -REPLACED_COST))])
     low = np.minimum.accumulate(total)
-    end = int(np.argmax(total - low))
+    gain = total - low
+    end = len(gain) - 1 - int(np.argmax(gain[::-1]))
     start = int(np.argmin(total[:end + 1]))
     return first + shift + start, end - start, int(equal[start:end].sum())
 
@@ -164,13 +177,14 @@ def _passages(docs: DataFrame, benchmark: DataFrame, equal_tokens: int) -> DataF
             .dropDuplicates(["key", "item_key"]))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQUAL_TOKENS) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, equal_tokens: int = EQUAL_TOKENS,
+                      item_letters: int = ITEM_LETTERS) -> DataFrame:
     """The documents sharing no passage with the benchmark, all columns kept.
 
     Rows are told apart by ``doc_id`` and ``text``, so a row goes only for its
-    own text. Items of fewer than ``ITEM_LETTERS`` letters and digits are no
+    own text. Items of fewer than ``item_letters`` letters and digits are no
     evidence: clean documents hold such words too.
     """
-    telling = benchmark.where(F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")) >= ITEM_LETTERS)
+    telling = benchmark.where(F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", "")) >= item_letters)
     found = _passages(docs, telling, equal_tokens).select(F.col("key").alias("_row")).distinct()
     return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["_row"], "left_anti")

@@ -4,15 +4,17 @@ A page is cut into blocks at its block-level tags. The first pass looks at
 each block alone: length, share of text inside links and share of stop words
 make it good, bad or undecided. The second pass gives undecided blocks, mostly
 short ones, the label of their nearest decided neighbours. Blocks inside
-elements that never hold the article (menus, forms, adverts, comments and the
+elements that don't hold the article (menus, forms, adverts, comments and the
 like, told by tag name or by the words in class, id and role) are left out
-before the first pass.
+before the first pass. Such a name may also be given to what wraps the whole page, so
+a form or a named element stays if the article element, or else most of the text, is inside it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,6 +26,10 @@ LONG = 200
 MANY_LINKS = 0.33
 SOME_STOP_WORDS = 0.08
 MANY_STOP_WORDS = 0.15
+# With fewer stop words than this in all its text, a page is in a language whose stop words aren't known.
+NO_STOP_WORDS = 0.04
+# Share of a page's text that makes an element its wrapper.
+MOST = 0.75
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""
@@ -73,6 +79,7 @@ class Block:
     linked: int
     heading: bool
     in_article: bool
+    inside: tuple[int, ...]
 
 
 def _left_out(name: str, rest: str, in_article: bool) -> bool:
@@ -89,7 +96,10 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, left out, inside an article
+    # name, left out for good, inside an article, numbers of the elements around it that may wrap the page
+    open_tags: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    doubtful = 0
+    around_article: tuple[int, ...] | None = None
     links = 0
     heading = False
 
@@ -98,7 +108,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             blocks.append(Block(text, len(" ".join(html.unescape("".join(linked)).split())),
-                                heading, open_tags[-1][2]))
+                                heading, open_tags[-1][2], open_tags[-1][3]))
         parts.clear()
         linked.clear()
         heading = False
@@ -136,24 +146,46 @@ def page_blocks(page: str) -> list[Block]:
             open_tags.pop()
         if name in VOID_TAGS or match["rest"].endswith("/"):
             continue
-        _, out, inside = open_tags[-1]
-        out = out or _left_out(name, match["rest"], inside)
+        _, out, in_article, inside = open_tags[-1]
+        left_out = not out and _left_out(name, match["rest"], in_article)
+        if left_out and name in BLOCK_TAGS and (name == "form" or name not in LEFT_OUT_TAGS | {"header"}):
+            inside = (*inside, doubtful)
+            doubtful += 1
+            left_out = False
+        out = out or left_out
+        if name in ARTICLE_TAGS and not out and around_article is None:
+            around_article = inside
         if name in BLOCK_TAGS or out and not open_tags[-1][1]:
-            open_tags.append((name, out, inside or name in ARTICLE_TAGS))
+            open_tags.append((name, out, in_article or name in ARTICLE_TAGS, inside))
         heading = heading or name in HEADINGS
     add(page[place:])
     close_block()
-    return blocks
+    wrappers = set(around_article or ())
+    if around_article is None:
+        sizes = Counter()
+        for block in blocks:
+            sizes.update(dict.fromkeys(block.inside, len(block.text)))
+        wrappers = {element for element, size in sizes.items() if size >= MOST * sum(len(b.text) for b in blocks)}
+    return [b for b in blocks if wrappers.issuperset(b.inside)]
 
 
-def first_label(block: Block) -> bool | None:
-    """True for article text, False for the rest, None where one block alone can't tell."""
+def stop_share(text: str) -> float:
+    words = WORDS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def first_label(block: Block, known_language: bool = True) -> bool | None:
+    """True for article text, False for the rest, None where one block alone can't tell.
+
+    Without known stop words, length alone makes a block good.
+    """
     if block.linked > MANY_LINKS * len(block.text):
         return False
     if len(block.text) < SHORT or block.heading:
         return None
-    words = WORDS.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    if not known_language:
+        return True if len(block.text) >= LONG else None
+    density = stop_share(block.text)
     if density >= MANY_STOP_WORDS or density >= SOME_STOP_WORDS and len(block.text) >= LONG:
         return True
     return None if block.in_article or density >= SOME_STOP_WORDS else False
@@ -169,7 +201,8 @@ def main_text(page: str | None) -> str:
     inside an article element.
     """
     blocks = page_blocks(page or "")
-    first = [first_label(b) for b in blocks]
+    known = stop_share(" ".join(b.text for b in blocks)) >= NO_STOP_WORDS
+    first = [first_label(b, known) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []
     for order, found in ((range(len(blocks)), before), (range(len(blocks) - 1, -1, -1), after)):

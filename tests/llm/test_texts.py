@@ -111,6 +111,27 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+PARAGRAPH = "The {} part of the text is here, and it is as long as it has to be for a part of an article."
+
+
+def test_an_article_stays_whatever_wraps_it():
+    first, second, reader = (PARAGRAPH.format(w) for w in ("first", "second", "reader's"))
+    article, comments = f"<p>{first}</p><p>{second}</p>", f"<div class='comments'>{f'<article><p>{reader}</p></article>' * 9}</div>"
+    for page in (f"<div class='no-sidebar'>{article}</div>", f"<form>{article}</form>", f"<div id=widget><form>{article}</form></div>",
+                 f"<div class='has-comments'><article>{article}</article>{comments}</div>",
+                 f"<article>{article}</article>{comments}", f"<div class=ad><p>{reader}</p></div><main>{article}</main>"):
+        kept = html_text.main_text(f"<body><nav><a href=x>menu</a></nav>{page}<footer>end</footer></body>")
+        assert kept == f"{first}\n{second}", page
+    assert html_text.main_text(f"<p>{first} <span class=share>Share</span> {second}</p>") == f"{first} {second}"
+
+
+def test_articles_in_languages_without_known_stop_words():
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+               "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. Jokainen on oikeutettu tähän.")
+    page = f"<ul><li><a href=x>Etusivu</a></li></ul><h1>Otsikko</h1><p>{finnish}</p><p>Lyhyt loppu.</p><ul><li><a href=y>Muut</a></li></ul>"
+    assert html_text.main_text(page) == f"Otsikko\n{finnish}\nLyhyt loppu."
+
+
 # Made-up addresses and numbers; the card number only satisfies the check sum.
 PRIVATE = "Mail a.b+c@mail.example.org. or x@y, call +1 (743) 555-3824, pay 4970 8561 0163 8289 from 10.0.0.300 or 10.0.0.30"
 
@@ -158,6 +179,50 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert decontamination.find_passages(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_passages_whatever_the_quotation_marks_and_scripts(spark, documents):
+    plain = """he said "it's the seventh long river of the northern valley" and left"""
+    curly = plain.replace("'", "\u2019").replace('"', "\u201c", 1).replace('"', "\u201d")
+    chinese = "\u4eba\u4eba\u751f\u800c\u81ea\u7531\u5728\u5c0a\u4e25\u548c\u6743\u5229\u4e0a\u4e00\u5f8b\u5e73\u7b49"
+    benchmark = spark.createDataFrame([(1, plain), (2, chinese)], "item_id long, text string")
+    rows = [(1, f"so\u2014{curly}\u2026 then"), (2, f"\u4ed6\u8bf4{chinese}\u3002\u597d"), (3, "\u4ed6\u8bf4\u3002\u597d \u2019")]
+    got = decontamination.find_passages(documents(rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 2)}
+
+
+def best_overlap(text: list[str], item: list[str]) -> int:
+    """Equal words of the best stretch, tried at every shift and between every two places."""
+    best = (0, 0)
+    for shift in range(-len(item), len(text)):
+        score = equal = 0
+        for k, word in enumerate(item):
+            if 0 <= k + shift < len(text):
+                same = text[k + shift] == word
+                score, equal = score + (1 if same else -decontamination.REPLACED_COST), equal + same
+                if score < 0:
+                    score = equal = 0
+                best = max(best, (score, equal))
+    return best[1]
+
+
+def test_passages_match_a_comparison_of_everything(spark, documents):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = [[word() for _ in range(rng.randint(12, 30))] for _ in range(12)]
+    texts = []
+    for _ in range(80):
+        text = [word() for _ in range(rng.randint(0, 20))]
+        for item in rng.sample(items, rng.randint(0, 2)):
+            start = rng.randrange(len(item) - 7)
+            part = [word() if rng.random() < 0.12 else w for w in item[start:start + rng.randint(7, 30)]]
+            text += part + [word() for _ in range(rng.randint(3, 9))]
+        texts.append(text)
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_passages(documents([(k, ", ".join(t)) for k, t in enumerate(texts)]), benchmark).collect()
+    want = {(d, i): best_overlap(t, item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    want = {k: n for k, n in want.items() if n >= decontamination.EQUAL_TOKENS}
+    assert len(want) > 20 and {(r.doc_id, r.item_id): r.equal_tokens for r in got} == want
+
+
 def test_masks_hit_every_passage():
     equal_tokens, cost = decontamination.EQUAL_TOKENS, decontamination.REPLACED_COST
     masks = [re.compile(f"(?={mask.replace('0', '.')})") for mask in decontamination.MASKS]
