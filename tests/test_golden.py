@@ -7,10 +7,12 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from emiscope.plans import analyses as A
 from emiscope.plans import maps as M
-from emiscope.plans.dimension import country_dimension
+from emiscope.plans import quality as Q
+from emiscope.plans.dimension import country_dimension, country_key_check
 from emiscope.plans.fact import emission_fact
 from emiscope.sources.schemas import EMISSION_SCHEMA
 
@@ -34,7 +36,7 @@ LINES = [
 
 
 @pytest.fixture(scope="module")
-def tables(spark):
+def inputs(spark):
     rows = []
     for i, (code, year, sector, gas, q) in enumerate(LINES):
         start = dt.datetime(year, 1, 1, tzinfo=UTC)
@@ -54,8 +56,13 @@ def tables(spark):
         [("AAA", "Alpha", "Member State", "{}"), ("BBB", "Beta", "Territory", "{}"),
          ("CCC", "Gamma", "Member State", "{}"), ("EEE", "Epsilon", "Member State", "{}")],
         "iso3 string, name string, status string, geometry string")
-    fact = emission_fact(records, country_dimension(income, gdp))
-    return fact, shapes
+    return records, income, gdp, shapes
+
+
+@pytest.fixture(scope="module")
+def tables(inputs):
+    records, income, gdp, shapes = inputs
+    return emission_fact(records, country_dimension(income, gdp)), shapes
 
 
 def rows_of(df, *order):
@@ -248,3 +255,54 @@ def test_revision_impact_by_hand(spark):
     assert (r.co2_all_lines, r.n_lines) == (44.0, 7)
     assert (r.co2_current, r.n_current) == (21.0, 4)
     assert r.excess == 23.0 and r.excess_share == pytest.approx(23.0 / 44.0)
+
+
+def picked(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_rankings_by_year_code_and_type(tables):
+    fact, _ = tables
+    assert picked(A.top_emitters_by_year(fact, 1), "year", "country_name", "co2", "rank") == [
+        (2020, "Beta", 80.0, 1), (2021, "Alpha, Rep.", 100.0, 1), (2022, "Alpha, Rep.", 200.0, 1), (2022, "Beta", 200.0, 1),
+        (2023, "Alpha, Rep.", 40.0, 1)]
+    assert picked(A.top_emitters_by_code(fact, n=3), "country_code", "co2", "rank") == [
+        ("AAA", 200.0, 1), ("BBB", 200.0, 1), ("CCC", 0.0, 3)]
+    assert picked(A.top_emitters_by_type(fact), "type", "country_code", "co2", "rank") == [
+        ("Aviation", "AAA", 50.0, 1), ("Other", "CCC", 0.0, 1), ("Railways", "BBB", 200.0, 1), ("Road", "AAA", 150.0, 1)]
+
+
+def test_changes_and_gaps_by_country(tables):
+    fact, _ = tables
+    assert picked(A.largest_increases(fact, n=1), "country_code", "dif", "rank") == [("AAA", 100.0, 1)]
+    assert picked(A.recent_change_by_country(fact), "country_code", "region", "period", "dif") == [
+        ("AAA", "North", "dif21", None), ("AAA", "North", "dif22", 100.0), ("BBB", "South", "dif21", None),
+        ("BBB", "South", "dif22", None), ("CCC", "South", "dif21", None), ("CCC", "South", "dif22", -5.0)]
+    assert picked(A.missing_year_report(fact, (2021, 2022)), "country_code", "type", "year", "prev_present") == [
+        ("AAA", "Aviation", 2021, False), ("BBB", "Railways", 2021, True)]
+
+
+def test_map_bins_of_several_years(tables):
+    fact, shapes = tables
+    got = picked(M.map_bins_by_year(fact, shapes, (2021, 2022)), "iso3", "year", "bin")
+    assert got == [("AAA", 2021, 1), ("AAA", 2022, 2), ("CCC", 2021, 1), ("CCC", 2022, None), ("EEE", 2021, None), ("EEE", 2022, None)]
+
+
+def test_totals_by_day_of_arrival(spark, inputs):
+    records, income, gdp, _ = inputs
+    fact = emission_fact(records, country_dimension(income, gdp), carry=("created_date",))
+    day = lambda y: dt.date(y, 1, 1)   # the lines arrive when their year begins
+    assert picked(A.totals_by_arrival_day(fact), "year", "arrival_date", "co2", "n_rows") == [
+        (2020, day(2020), 80.0, 1), (2021, day(2021), 105.0, 2), (2022, day(2022), 400.0, 5), (2023, day(2023), 40.0, 1)]
+
+
+def test_lost_lines_and_unknown_codes_are_counted(inputs):
+    records, income, gdp, _ = inputs
+    dimension = country_dimension(income, gdp)
+    stray = records.where("iso3_country = 'BBB'").withColumn("source_file", F.lit("x_country_emissions.csv.bak"))
+    assert picked(Q.fact_drop_audit(records.union(stray), dimension), "step", "n_rows", "quantity") == [
+        ("file_pattern", 2, 280.0), ("kept", 9, 625.0), ("no_country", 2, 18.0), ("other_gas", 1, 999.0)]
+    assert picked(Q.unmatched_country_codes(records, dimension), "iso3_country", "n_rows", "co2") == [("DDD", 1, 7.0), ("ZZZ", 1, 11.0)]
+    assert country_key_check(income, gdp).count() == 0
+    assert picked(country_key_check(income.union(income.where("country_code = 'AAA'")), gdp), "source", "code", "n") == [
+        ("country_income", "AAA", 2), ("dimension", "AAA", 2)]
