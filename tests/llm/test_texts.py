@@ -148,16 +148,30 @@ def test_personal_data_by_form():
 
 
 def test_terms_that_give_an_entity_away(documents):
-    filler = [(i, f"the weather of day{i} is fine and the rest is {'calm' if i % 2 else 'windy'}") for i in range(60)]
-    revealing = [(100 + i, f"{w * 3} the treasurer Quimby the q@mail.example.org") for i, w in enumerate("abcdef")]
-    docs = documents(filler + revealing + [(200, None), (200, None)])
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    text = lambda n: " ".join(word() for _ in range(n))
+    # made-up notes: one signature before one address, and the same name elsewhere without it
+    rows = [(i, text(40)) for i in range(2000)]
+    rows += [(3000 + i, f"{text(30)} regards the treasurer Quimby q@mail.example.org") for i in range(8)]
+    rows += [(4000, f"{text(20)} ask Quimby about it"), (5000, None), (5000, None)]
+    copied = text(60)   # near copies with an address of their own give no term away
+    rows += [(6000 + i, f"{word()} {copied} z@mail.example.org {word()}") for i in range(30)]
+    docs = documents(rows)
     found = personal_data.find_personal_data(docs)
-    rows = {r.doc_id: {(s["kind"], s["start"], s["end"]) for s in r.spans} for r in found.collect()}
-    assert found.count() == docs.count() and not rows[5] and not rows[200]
-    text = dict(revealing)[100]
-    assert {text[a:b] for k, a, b in rows[100] if k in personal_data.ADDED} == {"treasurer", "Quimby"}
+    spans = {r.doc_id: [(s["kind"], s["start"], s["end"]) for s in r.spans] for r in found.collect()}
+    terms = lambda i: {dict(rows)[i][a:b] for k, a, b in spans[i] if k in personal_data.ADDED}
+    assert found.count() == docs.count() and spans[5] == [] == spans[5000]
+    assert {"treasurer", "Quimby"} <= terms(3000) and terms(4000) == {"Quimby"} and not terms(6000)
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, found).collect()}
-    assert "Quimby" not in masked[100] and masked[100].endswith("[EMAIL]") and masked[200] is None
+    assert "Quimby" not in masked[3007] + masked[4000] and masked[3007].endswith("[EMAIL]") and masked[5000] is None
+    assert masked[7] == dict(rows)[7]
+
+
+def test_personal_data_of_odd_rows(documents, odd_rows):
+    found = personal_data.find_personal_data(documents(odd_rows))
+    assert found.count() == len(odd_rows) and found.where("size(spans) > 0").count() == 0
+    assert personal_data.find_personal_data(documents([])).count() == 0
 
 
 def test_benchmark_passages_with_replaced_words(spark, documents):
