@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emiscope.llm.buckets import chunks
 from emiscope.llm.sieve import bit_table, passes, slot, slots
 from emiscope.session import fresh_output_dir
 from emiscope.sources.tables import write_table
@@ -35,10 +36,11 @@ UNKNOWN = "und"
 
 # Lower-cases A-Z, makes every character that ends a piece a full stop and a tab a space.
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-_CHUNK_BYTES = 4 << 20
-_BLOCK_TOKENS = 2_000_000
+_ROWS = 500
+_CHUNK_BYTES = 2 << 20
+_BLOCK_TOKENS = 1_000_000
 # Phrases written out as text at a time.
-_SLICE = 100_000
+_SLICE = 50_000
 _COUNTS = "lang string, phrase string, n long"
 
 
@@ -88,7 +90,7 @@ def _counted(docs: DataFrame, count_block) -> DataFrame:
                          pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
         blocks, size = defaultdict(_Block), 0
-        for batch in batches:
+        for batch in chunks(batches, _ROWS):
             langs = batch.column("lang").dictionary_encode()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
                 rows = pa.compute.equal(langs.indices, i)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emiscope.llm.characters import spacing_out
 from emiscope.llm.rolling_hash import RollingHash
 
 # 1: the token counts, 0: any token will do. Every overlap that counts as a passage, wherever its replaced
@@ -32,9 +33,8 @@ ITEM_LETTERS = 20
 FILTER_PLACES = 1 << 24
 
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
-# Marks, symbols and spaces beyond ASCII; in plain text of any script, letters and digits are what is left.
-_BETWEEN = re.compile("[{}]+".format("".join(
-    re.escape(c) for c in map(chr, range(0x80, 0x20000)) if unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) in ("Cc", "Cf"))))
+# Marks, symbols and spaces beyond ASCII separate words too.
+_only_words = spacing_out(lambda c: unicodedata.category(c)[0] in "PSZ" or unicodedata.category(c) in ("Cc", "Cf"))
 # Scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _BEYOND_LETTERS = re.compile("[\x80-\xbf\u0e00-\U0010ffff]")
@@ -45,7 +45,7 @@ def token_hashes(text: str | None) -> np.ndarray:
     """A hash per token, in text order: lower-cased runs of letters and digits, in unspaced scripts each character."""
     text = (text or "").lower()
     if _BEYOND_LETTERS.search(text):
-        text = _UNSPACED.sub(r" \g<0> ", _BETWEEN.sub(" ", text))
+        text = _UNSPACED.sub(r" \g<0> ", _only_words(text))
     data = np.frombuffer(text.encode(), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], _WORD_BYTES[data], [False]]).astype(np.int8)))
     return RollingHash(data).of(edges[::2], edges[1::2])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emiscope.llm.buckets import chunks
+from emiscope.llm.characters import spacing_out
 
 NGRAM = 4
 BUCKET_BITS = 15
@@ -32,10 +33,10 @@ SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
 DOCS_PER_BATCH = 256
 
-# Digits, fractions, numerals in circles and the like; beyond this range there are none.
-NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
-WORD = re.compile(rf"[^\W_{NUMBERS}]+")
-SEPARATORS = re.compile(rf"[\W_{NUMBERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
+SEPARATORS = re.compile(r"[\W\d_]+")
+# Fractions, numerals in circles and the like, which patterns take for letters.
+_no_numerals = spacing_out(lambda c: c.isnumeric() and not c.isalpha() and not c.isdecimal())
 BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 
 # First code points of the letter ranges of the world's larger scripts.
@@ -62,6 +63,11 @@ def script_of(word: str) -> int:
     return _SCRIPT_AT[int(np.searchsorted(_STARTS, ord(word[0]), side="right")) - 1]
 
 
+def without_numerals(text: str | None) -> str:
+    """The text with a space for every numeral that isn't a digit; empty for null."""
+    return _no_numerals(text or "")
+
+
 def marked_words(text: str) -> np.ndarray:
     """The text's words in lower case as bytes, each between double underscores; empty without words."""
     marked = f"_{SEPARATORS.sub('_', text)}_".replace("_", "__").replace("____", "__").lower().encode()
@@ -113,7 +119,8 @@ class LanguageModel:
         Each word is held against what its own language usually scores, so the
         answer depends neither on the number of languages nor on their mixture.
         """
-        marked = marked_words(text or "")
+        text = without_numerals(text)
+        marked = marked_words(text)
         if not len(marked) or not self.languages:
             return False
         places, begins = ngram_places(marked)
@@ -139,6 +146,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
         for part in chunks(batches, DOCS_PER_BATCH):
             seen: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
+                text = without_numerals(text)
                 marked = marked_words(text)
                 if len(marked):
                     places, begins = ngram_places(marked)
@@ -203,6 +211,7 @@ def best_path(scores: np.ndarray, penalty: float) -> list[int]:
 
 def label_text(text: str | None, model: LanguageModel, penalty: float) -> tuple[str, float, list[dict]]:
     """Language, its share of the words, and the spans of one text."""
+    text = without_numerals(text)
     languages, scores = model.languages, model.word_scores(text)
     if not len(scores):
         return UNKNOWN, 0.0, []
