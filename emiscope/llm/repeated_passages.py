@@ -1,19 +1,14 @@
-"""Removal of passages that occur more than once, found by a depth-limited radix sort.
+"""Removal of passages that occur more than once, found by grouping equal windows.
 
-Every byte of a text starts a suffix. Suffixes are sorted only through their
-first ``window`` bytes, and groups still together at that depth are exactly
-the repeated windows; every byte a repeated window covers is removed. The sort
-refines groups digit by digit and lets go of a suffix once it is alone:
+Every byte of a text starts a window of ``window`` bytes. Windows that occur
+again are repeated, and every byte they cover is removed. Groups are
+refined in two steps, and a window is let go once it is alone:
 
-1. The first digit of a window is its lowest-hashed ``GRAM`` bytes. Neighbouring
-   windows mostly share it, so one record stands for a run of about fifty
-   suffixes. Runs equal as a whole are repeated; runs alone in their group are
+1. The first key of a window is its lowest-hashed ``GRAM`` bytes. Neighbouring
+   windows mostly share it, so one record stands for a run of about fifty. Runs equal as a whole are repeated; runs alone in their group are
    done.
-2. For what is left, mostly the edges of repeated passages, the last digit is
-   the whole window, one record per suffix.
-
-A digit must be the same wherever the window occurs, which holds for any
-function of its bytes; it need not be the leading bytes.
+2. For what is left, mostly the edges of repeated passages, the key is a hash
+   of the whole window, one record per window.
 """
 
 from __future__ import annotations
