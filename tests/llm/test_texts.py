@@ -27,6 +27,19 @@ def test_packed_pieces_give_the_tokens_back(documents, odd_rows, tokenizers):
     assert packing.pack_binary(documents([])).count() == 0
 
 
+def test_buckets_hold_sequences_of_one_length_and_lose_none(spark, documents, odd_rows, tmp_path):
+    packed = packing.pack_binary(documents(odd_rows))
+    packing.write_buckets(packed, str(tmp_path / "buckets"))
+    expected = Counter((r.doc_id, r.start, r.length, bytes(r.tokens)) for r in packed.collect())
+    found = Counter()
+    for folder in (tmp_path / "buckets").glob("length=*"):
+        length = int(folder.name.removeprefix("length="))
+        for r in spark.read.parquet(str(folder)).collect():
+            assert len(r.tokens) == 4 * length
+            found[r.doc_id, r.start, length, bytes(r.tokens)] += 1
+    assert found == expected
+
+
 def test_prefix_counts_equal_the_library(documents, odd_rows, tokenizers):
     path = os.path.join(tokenizers, token_counts.TOKENIZER)
     library = Tokenizer.from_file(path)
