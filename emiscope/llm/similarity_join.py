@@ -9,7 +9,8 @@ T or more of the n inverted lists). The search runs in three steps:
    shingles occur in any other document.
 2. The rest is split into clusters that no link can cross. Only a document's
    n - t*n + 1 first shingles in one common order need to be looked at, since
-   partners always meet in one of them; frequent shingles come last.
+   partners always meet in one of them. The order goes from rare to frequent,
+   by counts among these documents, so that unlike documents seldom meet.
 3. Inside a cluster each document is looked up with DivideSkip: its short
    inverted lists are merged and counted, and only documents with enough hits
    there are probed by binary search in the long lists.
@@ -35,10 +36,6 @@ SHINGLES_PER_SEND = 1_000_000
 BLOCK_SHINGLES = 4_000_000
 # Times a large cluster is dealt to random blocks before what is left is compared pair by pair of blocks.
 DEALS = 2
-# The most frequent shingles known to every task. They only order the lists:
-# more or fewer of them change the speed, not the result.
-FREQUENT_FROM = 8
-FREQUENT_KEPT = 200_000
 # Share of the required hits that may come from the long lists.
 LONG_SHARE = 0.5
 
@@ -66,15 +63,17 @@ def required(n, percent: int):
 
 COUNTED = {"code": np.uint32, "row": np.int64, "many": np.int32, "own_row": np.int64, "own_balance": np.int64,
            "own_size": np.int32}
-SUMS = {"row": np.int64, "balance": np.int64, "size": np.int32, "frequent": np.bool_}
+SUMS = {"row": np.int64, "balance": np.int64, "size": np.int32}
+# Records with a size tell a document's own; the others name one of its shingles.
+HELD = {"id": np.int64, "code": np.uint32, "size": np.int32}
+SHARED = {**HELD, "bucket_of": np.int32, "many": np.int32}
 
 
 def _count_repeated(texts: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
-    """Rows (row, balance, size, frequent).
+    """Rows (row, balance, size).
 
     The balance of a document is the number of its shingles found in other
-    documents less the number required for a partner. Rows with ``frequent`` name a
-    shingle instead: its place in ``row`` and its documents in ``balance``.
+    documents less the number required for a partner.
     """
     def send(rows: list[int], sets: list[np.ndarray]):
         sizes = np.array([len(s) for s in sets])
@@ -116,42 +115,29 @@ def _count_repeated(texts: DataFrame, words: int, percent: int, buckets: int) ->
             yield from send(rows, sets)
 
     def count(batches):
-        # a bucket's number is the remainder of its shingles, their upper half is the code
-        batches = list(batches)
-        if not batches:
-            return
-        bucket = next((b.column("bucket")[0].as_py() for b in batches if b.num_rows), 0)
         got = gather(batches, COUNTED)
         codes, group = np.unique(got["code"], return_inverse=True)
         held = np.bincount(group, got["many"], len(codes)).astype(np.int64)
         # those sent for several documents are counted already
         lone = (held[group] > 1) & (got["many"] == 1)
         rows, found = np.unique(got["row"][lone], return_counts=True)
-        often = held >= FREQUENT_FROM
-        place = codes[often].astype(np.int64) * buckets + bucket
-        found = {"row": np.concatenate([rows, got["own_row"], place]),
-                 "balance": np.concatenate([found, got["own_balance"], held[often]]).astype(np.int64),
-                 "size": np.concatenate([np.zeros(len(rows)), got["own_size"], np.zeros(len(place))]).astype(np.int32),
-                 "frequent": np.arange(len(rows) + len(got["own_row"]) + len(place)) >= len(rows) + len(got["own_row"])}
+        found = {"row": np.concatenate([rows, got["own_row"]]),
+                 "balance": np.concatenate([found, got["own_balance"]]).astype(np.int64),
+                 "size": np.concatenate([np.zeros(len(rows)), got["own_size"]]).astype(np.int32)}
         yield deal((found["row"].view(np.uint64) % np.uint64(buckets)).astype(np.int32), found)
 
     def add_up(batches):
         got = gather(batches, SUMS)
-        often = got.pop("frequent")
-        rows, own = np.unique(got["row"][~often], return_inverse=True)
+        rows, own = np.unique(got["row"], return_inverse=True)
         sizes = np.zeros(len(rows), np.int32)
-        np.maximum.at(sizes, own, got["size"][~often])
-        balance = np.bincount(own, got["balance"][~often], len(rows)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([rows, got["row"][often]])),
-             pa.array(np.concatenate([balance, got["balance"][often]])),
-             pa.array(np.concatenate([sizes, np.zeros(often.sum(), np.int32)])),
-             pa.array(np.arange(len(rows) + often.sum()) >= len(rows))],
-            names=["row", "balance", "size", "frequent"])
+        np.maximum.at(sizes, own, got["size"])
+        balance = np.bincount(own, got["balance"], len(rows)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(balance), pa.array(sizes)],
+                                         names=["row", "balance", "size"])
 
     packed = exchange(texts.mapInArrow(read, packed_schema(COUNTED)), buckets)
     sums = exchange(packed.mapInArrow(count, packed_schema(SUMS)), buckets)
-    return sums.mapInArrow(add_up, "row long, balance long, size int, frequent boolean")
+    return sums.mapInArrow(add_up, "row long, balance long, size int")
 
 
 def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -165,33 +151,67 @@ def _shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("row", "id", "text").mapInArrow(sets, "row long, id long, size long, shingles binary")
 
 
-def _first_shingles(sets: DataFrame, frequent: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """(id, shingle) of each document's first shingles, rare ones first; partners share one of them."""
-    table = (frequent.orderBy(F.desc("balance"), "row").limit(FREQUENT_KEPT).select("row", "balance").toArrow())
-    place = table.column("row").to_numpy()
-    order = np.argsort(place)
-    place, times = place[order], table.column("balance").to_numpy()[order]
+def _first_shingles(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """(id, shingle) of each document's first shingles, rarest first; partners share one of them.
 
-    def rarest_first(shingles: np.ndarray) -> np.ndarray:
-        if not len(place):
-            return shingles
-        own = ((shingles >> np.uint64(32)) * np.uint64(buckets) + shingles % np.uint64(buckets)).astype(np.int64)
-        at = np.minimum(np.searchsorted(place, own), len(place) - 1)
-        return shingles[np.lexsort((shingles, np.where(place[at] == own, times[at], 0)))]
+    Shingles of one document alone come first in the order and are left out.
+    Documents with too few others to have a partner have no rows.
+    """
+    def bucket_of(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
 
-    def first_shingles(batches):
+    def send(ids: list[int], shingles: list[np.ndarray]) -> pa.RecordBatch:
+        ids, sizes, shingles = np.array(ids, np.int64), np.array([len(s) for s in shingles]), np.concatenate(shingles)
+        return deal(np.concatenate([bucket_of(shingles), bucket_of(ids)]), {
+            "id": np.concatenate([np.repeat(ids, sizes), ids]),
+            "code": np.concatenate([shingles >> np.uint64(32), np.zeros(len(ids), np.uint64)]).astype(np.uint32),
+            "size": np.concatenate([np.zeros(len(shingles)), sizes]).astype(np.int32)})
+
+    def read(batches):
+        ids, shingles, held = [], [], 0
         for batch in batches:
-            ids, keys = [], []
             for id, data in zip(batch.column("id").to_pylist(), batch.column("shingles")):
-                shingles = np.frombuffer(data.as_py(), np.uint64)
-                part = rarest_first(shingles)[:len(shingles) - required(len(shingles), percent) + 1]
-                ids.append(np.full(len(part), id, np.int64))
-                keys.append(part.view(np.int64))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys))],
-                                                 names=["id", "shingle"])
+                ids.append(id)
+                shingles.append(np.frombuffer(data.as_py(), np.uint64))
+                held += len(shingles[-1])
+                if held >= SHINGLES_PER_SEND:
+                    yield send(ids, shingles)
+                    ids, shingles, held = [], [], 0
+        if ids:
+            yield send(ids, shingles)
 
-    return sets.select("id", "shingles").mapInArrow(first_shingles, "id long, shingle long")
+    def count(batches):
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        got = gather(batches, HELD)
+        own = got["size"] > 0
+        _, group, held = np.unique(got["code"][~own], return_inverse=True, return_counts=True)
+        many = np.zeros(len(own), np.int32)
+        many[~own] = held[group]
+        kept = own | (many > 1)
+        found = {name: values[kept] for name, values in got.items()} | {
+            # a bucket's number and the upper half of a shingle name it
+            "bucket_of": np.full(kept.sum(), batches[0].column("bucket")[0].as_py(), np.int32), "many": many[kept]}
+        yield deal(bucket_of(found["id"]), found)
+
+    def first(batches):
+        got = gather(batches, SHARED)
+        own = got["size"] > 0
+        ids, sizes = got["id"][own], got["size"][own].astype(np.int64)
+        order = np.argsort(ids)
+        ids, sizes = ids[order], sizes[order]
+        shingle = got["code"][~own].astype(np.int64) * buckets + got["bucket_of"][~own]
+        order = np.lexsort((shingle, got["many"][~own], got["id"][~own]))
+        shingle, holder = shingle[order], np.searchsorted(ids, got["id"][~own][order])
+        shared = np.bincount(holder, minlength=len(ids))
+        place = np.arange(len(holder)) - np.repeat(np.cumsum(shared) - shared, shared)
+        near = place <= (shared - required(sizes, percent))[holder]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[holder[near]]), pa.array(shingle[near])], names=["id", "shingle"])
+
+    held = exchange(sets.select("id", "shingles").mapInArrow(read, packed_schema(HELD)), buckets)
+    shared = exchange(held.mapInArrow(count, packed_schema(SHARED)), buckets)
+    return shared.mapInArrow(first, "id long, shingle long")
 
 
 def _clusters(lists: DataFrame) -> DataFrame:
@@ -346,7 +366,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     counted = write_table(_count_repeated(texts.select("row", "text"), words, percent, buckets),
                           fresh_output_dir(spark, "shingle_counts"))
-    sizes = counted.where("NOT frequent").select("row", F.col("size").cast("long").alias("n_shingles"), "balance")
+    sizes = counted.select("row", F.col("size").cast("long").alias("n_shingles"), "balance")
     hopeful = sizes.where("balance >= 0 AND n_shingles > 0").select("row")
     sets = write_table(_shingle_sets(texts.join(hopeful, "row", "left_semi"), words),
                        fresh_output_dir(spark, "shingle_sets"))
@@ -356,7 +376,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     distinct = write_table(sets.groupBy("same").agg(F.min("row").alias("id"), F.any_value("size").alias("size"),
                                                     F.any_value("shingles").alias("shingles")),
                            fresh_output_dir(spark, "distinct_sets"))
-    lists = _first_shingles(distinct, counted.where("frequent"), percent, buckets)
+    lists = write_table(_first_shingles(distinct, percent, buckets), fresh_output_dir(spark, "first_shingles"))
     groups = connected_components(_search(distinct, _clusters(lists), lists, percent, buckets))
 
     members = (sets.select("row", "id", "same").join(distinct.select("same", F.col("id").alias("first")), "same")

@@ -135,6 +135,23 @@ def test_a_large_group_of_near_copies_is_not_sent_to_every_pair_of_blocks(docume
     assert sent == [similarity_join.DEALS * 300, 0]
 
 
+def test_common_passages_do_not_bring_unlike_texts_together(documents, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 300)
+    sent = []
+    search = similarity_join._search_blocks
+
+    def watched(sets, blocks, percent):
+        sent.append(blocks.count())
+        return search(sets, blocks, percent)
+    monkeypatch.setattr(similarity_join, "_search_blocks", watched)
+    passages = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(21)]
+    texts = [f"{passages[i]} {' '.join(f't{i}w{k}' for k in range(40))} {passages[i + 1]}" for i in range(20)]
+    rows = list(enumerate(texts + texts))
+    got = similarity_join.near_duplicate_groups(documents(rows)).collect()
+    assert {tuple(r) for r in got} == groups_by_brute_force(rows)
+    assert sent == []
+
+
 def test_empty_tables_and_null_ids(documents):
     none = documents([])
     assert exact_dedup.mark_copies(none).count() == exact_dedup.drop_copies(none).count() == 0
