@@ -316,7 +316,8 @@ def _search_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFram
         return _links(block.column("id").to_pylist(), block.column("shingles"), percent)
 
     names = [name for name in blocks.columns if name != "id"]
-    return (sets.select("id", "shingles").join(blocks, "id").groupBy(*names)
+    # blocks can hold many rows a document: they are never sent whole to every task
+    return (sets.select("id", "shingles").join(blocks.hint("merge"), "id").groupBy(*names)
             .applyInArrow(search, "a long, b long"))
 
 
