@@ -34,7 +34,7 @@ from emiscope.plans.revisions import latest_revisions, revision_impact as _revis
 from emiscope.plans.revisions import totals_as_published as _totals_as_published, upsert_current_lines
 from emiscope.session import fresh_output_dir
 from emiscope.sources.schemas import EMISSION_FIELDS
-from emiscope.sources.tables import Tables, write_table
+from emiscope.sources.tables import Tables, unsorted_writes, write_table
 
 
 def _dimension(t: Tables) -> DataFrame:
@@ -289,7 +289,8 @@ def scale_error_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     lines = delivered_lines(Tables(spark, data_dir).emission_records())
     judged = S.with_typical_quantity(lines, factor)
     status = F.when(F.col("typical").isNotNull(), Q.QUARANTINED).otherwise(Q.CLEAN).alias("status")
-    stored = write_table(judged.select("*", status), f"{_out(spark, output_dir, 'scale')}/lines", partition_by=["status"])
+    with unsorted_writes(spark):
+        stored = write_table(judged.select("*", status), f"{_out(spark, output_dir, 'scale')}/lines", partition_by=["status"])
     return stored.where(F.col("status") == Q.QUARANTINED).drop("status")
 
 

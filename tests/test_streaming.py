@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.readwriter import DataFrameWriter
 
+from emiscope import jobs
 from emiscope import streaming as S
 from emiscope.plans import analyses as A
 from emiscope.plans import quality as Q
@@ -274,3 +275,22 @@ def test_batch_validation_writes_both_tables_in_one_split(spark, data_root, scra
     assert clean.where("reason IS NOT NULL").count() == 0
     ok, why = same_rows(clean.select(*EMISSION_FIELDS).collect(), Q.clean_rows(flagged).collect())
     assert ok, why
+
+
+@pytest.fixture()
+def open_writers(monkeypatch):
+    """How many files each write partitioned by status may keep open; without a number Spark sorts its rows."""
+    write, found = DataFrameWriter.parquet, []
+
+    def watched(self, path, *args, **kwargs):
+        if "/lines" in path or "/batch=" in path:
+            found.append(self._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0"))
+        write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return found
+
+
+
+def test_lines_out_of_scale_are_written_unsorted(spark, data_root, scratch, open_writers):
+    jobs.scale_error_lines(spark, f"{data_root}/sf0.001", output_dir=scratch)
+    assert open_writers == ["3"]
