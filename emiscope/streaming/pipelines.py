@@ -28,6 +28,7 @@ from emiscope.plans import quality
 from emiscope.plans.fact import emission_fact
 from emiscope.sources.schemas import EMISSION_SCHEMA
 from emiscope.sources import versions
+from emiscope.sources.tables import unsorted_writes
 
 STATUS = "status"
 
@@ -141,8 +142,9 @@ def start_quarantine(lines: DataFrame, dimension: DataFrame, table: str, checkpo
     flagged = quality.flag_lines(lines, dimension)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        (quality.split_rows(batch, STATUS).write.mode("overwrite").partitionBy(STATUS)
-         .parquet(f"{table.rstrip('/')}/batch={batch_id}"))
+        with unsorted_writes(batch.sparkSession):
+            (quality.split_rows(batch, STATUS).write.mode("overwrite").partitionBy(STATUS)
+             .parquet(f"{table.rstrip('/')}/batch={batch_id}"))
 
     writer = (flagged.writeStream.foreachBatch(split)
               .option("checkpointLocation", checkpoint))

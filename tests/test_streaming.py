@@ -294,3 +294,11 @@ def open_writers(monkeypatch):
 def test_lines_out_of_scale_are_written_unsorted(spark, data_root, scratch, open_writers):
     jobs.scale_error_lines(spark, f"{data_root}/sf0.001", output_dir=scratch)
     assert open_writers == ["3"]
+
+
+def test_quarantined_batches_are_written_unsorted(spark, inputs, scratch, open_writers):
+    lines, dim = inputs
+    lines.write.parquet(f"{scratch}/landing")
+    S.start_quarantine(S.read_emission_stream(spark, f"{scratch}/landing"), dim, f"{scratch}/q",
+                       f"{scratch}/ck").awaitTermination()
+    assert open_writers == ["3"]
