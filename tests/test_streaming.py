@@ -290,6 +290,11 @@ def open_writers(monkeypatch):
     return found
 
 
+def test_validated_lines_are_written_unsorted(spark, data_root, scratch, open_writers):
+    jobs.validate_emission_records(spark, f"{data_root}/sf0.001", output_dir=scratch)
+    assert open_writers == ["3"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
+
 
 def test_lines_out_of_scale_are_written_unsorted(spark, data_root, scratch, open_writers):
     jobs.scale_error_lines(spark, f"{data_root}/sf0.001", output_dir=scratch)
